@@ -1,0 +1,75 @@
+"""Each job against its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tablekit.plans import athletes, ledger, results
+from tablekit.streaming import jobs
+from tests.helpers import assert_same_rows, duck_rows
+
+CASES = [
+    (ledger.coffee_top_revenue, ledger.TOP_REVENUE_SQL),
+    (ledger.coffee_pricing_revenue, ledger.PRICED_LEDGER_SQL),
+    (ledger.coffee_espresso_price, ledger.ESPRESSO_PRICE_SQL),
+    (ledger.coffee_revenue, ledger.REVENUE_SQL),
+    (ledger.coffee_constant_price_drop, ledger.LEDGER_SQL),
+    (ledger.coffee_rename_price, ledger.RENAMED_PRICE_SQL),
+    (ledger.coffee_day_key, ledger.DAY_KEY_SQL),
+    (ledger.coffee_row_keys, ledger.ROW_KEYS_SQL),
+    (ledger.coffee_rows_by_label, ledger.ROWS_BY_LABEL_SQL),
+    (ledger.coffee_label_range, ledger.LABEL_RANGE_SQL),
+    (ledger.coffee_type_from_label, ledger.TYPE_FROM_LABEL_SQL),
+    (ledger.coffee_rows_by_position, ledger.ROWS_BY_POSITION_SQL),
+    (ledger.coffee_set_units_cell, ledger.SET_UNITS_CELL_SQL),
+    (ledger.coffee_head, ledger.HEAD_SQL),
+    (ledger.coffee_sort_units, ledger.SORT_UNITS_SQL),
+    (ledger.coffee_sort_units_desc, ledger.SORT_UNITS_DESC_SQL),
+    (ledger.coffee_sort_units_type, ledger.SORT_UNITS_TYPE_SQL),
+    (ledger.coffee_row_index, ledger.ROW_INDEX_SQL),
+    (ledger.coffee_describe, ledger.DESCRIBE_LEDGER_SQL),
+    (ledger.coffee_profile_columns, ledger.PROFILE_LEDGER_SQL),
+    (ledger.coffee_shape, ledger.SHAPE_SQL),
+    (ledger.coffee_fixes_apply, ledger.FIXES_APPLIED_SQL),
+    (athletes.bios_first_name, athletes.FIRST_NAME_SQL),
+    (athletes.bios_birth_datetime, athletes.BIRTH_DATETIME_SQL),
+    (athletes.bios_born_year, athletes.BORN_YEAR_SQL),
+    (athletes.bios_height_category, athletes.HEIGHT_CATEGORY_SQL),
+    (athletes.bios_weight_class, athletes.WEIGHT_CLASS_SQL),
+    (athletes.bios_taller_220, athletes.TALLER_220_SQL),
+    (athletes.bios_tall_heavy, athletes.TALL_HEAVY_SQL),
+    (athletes.bios_name_mohammad_jesus, athletes.MOHAMMAD_JESUS_SQL),
+    (athletes.bios_names_no_vowels, athletes.NO_VOWELS_SQL),
+    (athletes.bios_names_no_aeksuiyo_count, athletes.NO_AEKSUIYO_COUNT_SQL),
+    (athletes.bios_tur_ahmet_tall, athletes.TUR_AHMET_TALL_SQL),
+    (athletes.bios_query_tur_tall_heavy, athletes.TUR_TALL_HEAVY_SQL),
+    (athletes.bios_first_name_ahmet, athletes.FIRST_NAME_AHMET_SQL),
+    (athletes.bios_country_in_list, athletes.COUNTRY_IN_LIST_SQL),
+    (athletes.bios_enrich_export, athletes.ENRICHED_SQL),
+    (athletes.bios_classify, athletes.CLASSIFY_SQL),
+    (athletes.bios_filter_counts, athletes.FILTER_COUNTS_SQL),
+    (athletes.bios_export_csv, athletes.EXPORTED_SQL),
+    (athletes.bios_profile_columns, athletes.PROFILE_BIOS_SQL),
+    (athletes.bios_describe, athletes.DESCRIBE_BIOS_SQL),
+    (athletes.bios_shape, athletes.SHAPE_SQL),
+    (athletes.bios_count_non_null, athletes.COUNT_NON_NULL_SQL),
+    (results.results_load, results.RESULTS_SQL),
+    (results.results_profile_columns, results.PROFILE_RESULTS_SQL),
+    (results.results_describe, results.DESCRIBE_RESULTS_SQL),
+    (jobs.coffee_stream_pricing, ledger.PRICED_LEDGER_SQL),
+    (jobs.bios_stream_classify, athletes.CLASSIFY_SQL),
+    (jobs.coffee_fixes_stream_apply, ledger.FIXES_APPLIED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001).collect(), duck_rows(sf001, sql))
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CASES if "stream" not in c[0].__name__],
+                         ids=[c[0].__name__ for c in CASES if "stream" not in c[0].__name__])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    """The same comparison over the copy with NULLs, repeats and repeated keys."""
+    odd = f"{data_root}/odd"
+    assert_same_rows(job(spark, odd).collect(), duck_rows(odd, sql))
