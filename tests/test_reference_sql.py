@@ -73,3 +73,11 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     """The same comparison over the copy with NULLs, repeats and repeated keys."""
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd).collect(), duck_rows(odd, sql))
+
+
+def test_strict_dates_pass_clean_text_and_fail_on_junk(spark, data_root):
+    clean = f"{data_root}/sf0.001"
+    assert_same_rows(athletes.bios_birth_datetime_strict(spark, clean).collect(),
+                     duck_rows(clean, athletes.BIRTH_DATETIME_SQL))
+    with pytest.raises(Exception, match="born_date is not a date"):
+        athletes.bios_birth_datetime_strict(spark, f"{data_root}/sf0.01").collect()
