@@ -80,14 +80,13 @@ def with_row_index(df: DataFrame, order_by: Sequence[SortKey], name: str = "row_
             .drop(tie, part, local, "__tk_offset"))
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles of each column's non-missing values.
+def ranked_value_counts(df: DataFrame, columns: Sequence[str]):
+    """(column_name, v, cnt) of the non-missing values, range-partitioned and checkpointed.
 
-    For sorted values v0..v(n-1), quantile p lies at position p*(n-1). Values
-    are first reduced to (column, value, count) with a map-side combine, so a
-    value held by a third of the rows costs one row. The reduced table is
-    ranked like ``with_row_index``, weighted by the counts, and only the rows
-    covering the wanted ranks are kept. Returns column_name, p, value.
+    Values are reduced with a map-side combine first, so a value held by a
+    third of the rows costs one row. Returns the checkpointed table and, per
+    column, the running row count before each partition as
+    ``[(column_name, partition, offset)]`` plus ``{column_name: n}``.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -106,6 +105,22 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     for col, pid, cnt in totals:
         offsets.append((col, pid, n_by_col.get(col, 0)))
         n_by_col[col] = n_by_col.get(col, 0) + cnt
+    return ranged, offsets, n_by_col
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                    counted=None) -> DataFrame:
+    """Linearly interpolated quantiles of each column's non-missing values.
+
+    For sorted values v0..v(n-1), quantile p lies at position p*(n-1). The
+    (column, value, count) table from ``ranked_value_counts`` (pass it as
+    ``counted`` to reuse it) is ranked like ``with_row_index``, weighted by
+    the counts, and only the rows covering the wanted ranks are kept.
+    Returns column_name, p, value.
+    """
+    spark = df.sparkSession
+    ranged, offsets, n_by_col = counted or ranked_value_counts(df, columns)
+    part = "__tk_part"
     targets = []
     for col, n in n_by_col.items():
         for p in probs:
@@ -137,3 +152,20 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             .agg(F.max("v_lo").alias("v_lo"), F.max("v_hi").alias("v_hi"), F.first("frac").alias("frac"))
             .select("column_name", "p",
                     (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value")))
+
+
+def moments_from_counts(ranged: DataFrame) -> DataFrame:
+    """count, mean, sample std, min and max per column from (column_name, v, cnt).
+
+    Two passes over the reduced table (mean first, then squared deviations
+    from it), which is numerically stable and never rescans the raw rows.
+    """
+    base = ranged.groupBy("column_name").agg(
+        F.sum("cnt").alias("count"), (F.sum(F.col("v") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    dev = ranged.join(F.broadcast(base.select("column_name", "mean")), "column_name").groupBy(
+        "column_name").agg(F.sum(F.col("cnt") * (F.col("v") - F.col("mean")) ** 2).alias("ss"))
+    return base.join(dev, "column_name").select(
+        "column_name", F.col("count").cast("bigint").alias("count"), "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("std"),
+        "min", "max")

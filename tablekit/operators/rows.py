@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.columns import q, with_column
+from tablekit.operators.filters import ISIN_LITERAL_LIMIT
 from tablekit.operators.positions import SortKey, sort_columns, with_row_index
 
 # Position ranges ending before this are served by a top-k instead of a full index.
@@ -43,8 +44,15 @@ def rows_by_label(df: DataFrame, key: str, labels: Sequence, strict: bool = True
     request = spark.createDataFrame([(i, v) for i, v in enumerate(labels)],
                                     f"{name} long, __tk_label {dtype}")
     if strict:
-        found = {r[0] for r in df.select(q(key)).where(q(key).isin(list(set(labels))))
-                 .distinct().collect()}
+        # The distinct found labels are bounded by the request's length.
+        keys = df.select(q(key).alias("__tk_label"))
+        if len(labels) <= ISIN_LITERAL_LIMIT:
+            hits = keys.where(F.col("__tk_label").isin(list(set(labels))))
+        else:
+            hits = keys.join(F.broadcast(request.select("__tk_label").distinct())
+                             if len(labels) <= BROADCAST_ROW_LIMIT
+                             else request.select("__tk_label").distinct(), "__tk_label", "left_semi")
+        found = {r[0] for r in hits.distinct().collect()}
         absent = [v for v in dict.fromkeys(labels) if v not in found]
         if absent:
             raise KeyError(f"labels not found: {absent[:20]}")

@@ -73,3 +73,32 @@ def source_tag(path: str) -> str:
     import hashlib
 
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+class small_arrow_batches:
+    """Cap Arrow batches sent to Python while a block runs, then restore.
+
+    Decoding steps receive whole files per row; with the default of 10,000
+    rows per batch a task could hold gigabytes of file bytes at once.
+    """
+
+    SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "32",
+                "spark.sql.execution.arrow.maxBytesPerBatch": str(128 * 1024 * 1024)}
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for key, value in self.SETTINGS.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
