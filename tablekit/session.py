@@ -43,6 +43,14 @@ def shared_root(spark: SparkSession) -> str:
         sc_dir = spark.sparkContext.getCheckpointDir()
         if sc_dir:
             root = sc_dir.rsplit("/", 1)[0]
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no setting: every task runs on this
+        # machine, so a fresh local folder is shared by all of them.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tablekit-")
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+        root = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

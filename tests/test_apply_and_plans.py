@@ -62,3 +62,57 @@ def test_row_index_is_a_permutation_under_any_partitioning(spark, keys, parts):
     assert sorted(r["pos"] for r in rows) == list(range(len(keys)))
     ordered = sorted(rows, key=lambda r: r["pos"])
     assert [r["k"] for r in ordered] == sorted(keys)
+
+
+def test_row_index_has_no_single_partition_step(spark, sf001):
+    df = ledger.coffee_row_index(spark, sf001)
+    plan = _plan(df)
+    assert "SinglePartition" not in plan and "Window" not in plan
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.just(float("nan")), st.floats(min_value=-1e6, max_value=1e6)),
+                min_size=1, max_size=40),
+       st.integers(min_value=1, max_value=6))
+def test_describe_does_not_depend_on_partitioning(spark, values, parts):
+    from tablekit.operators.profile import describe
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    a = describe(df).collect()[0]
+    b = describe(df.repartition(parts)).collect()[0]
+    for field in ("count", "min", "q25", "q50", "q75", "max"):
+        assert a[field] == b[field]
+    present = sorted(v for v in values if v is not None and v == v)
+    assert a["count"] == len(present)
+    if present:
+        n = len(present)
+        pos = 0.5 * (n - 1)
+        lo = int(pos)
+        want = present[lo] + (pos - lo) * (present[min(lo + 1, n - 1)] - present[lo])
+        assert abs(a["q50"] - want) <= 1e-9 * max(1.0, abs(want))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.floats(100, 240)),
+                          st.one_of(st.none(), st.floats(30, 160), st.just(float("nan")))),
+                min_size=1, max_size=30))
+def test_rules_agree_with_user_functions(spark, rows):
+    df = spark.createDataFrame(rows, "height_cm double, weight_kg double")
+    out = map_rows(map_column(df, "band", "height_cm", athletes.height_band_of), "cls",
+                   ["height_cm", "weight_kg"], athletes.body_class_of)
+    out = out.select("band", "cls", athletes.height_category(df).alias("b2"),
+                     athletes.body_class(df).alias("c2")).collect()
+    assert all(r["band"] == r["b2"] and r["cls"] == r["c2"] for r in out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(0, 50), min_size=0, max_size=40), st.integers(1, 15),
+       st.integers(1, 5))
+def test_sample_exact_size_no_repeats_any_partitioning(spark, keys, n, parts):
+    from tablekit.operators.ordering import sample_n
+
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long")
+    a = sample_n(df, n, seed=7).collect()
+    b = sample_n(df.repartition(parts), n, seed=7).collect()
+    assert len(a) == min(n, len(keys)) and len({r["i"] for r in a}) == len(a)
+    assert sorted(r["i"] for r in a) == sorted(r["i"] for r in b)
