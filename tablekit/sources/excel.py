@@ -232,3 +232,14 @@ def load_sheet(files: DataFrame, sheet: str, columns: Sequence[tuple[str, str]],
 
     src = files.select(F.col(path_col).alias("path"), F.col(content_col).alias("content"))
     return src.mapInArrow(decode, schema)
+
+
+def read_excel(spark, path_glob: str, sheet: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows of one named sheet from every workbook matching ``path_glob``.
+
+    Files are read with Spark's ``binaryFile`` source, so listing and reading
+    run on the executors; see ``load_sheet`` for the output columns.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .load(path_glob).select("path", "content"))
+    return load_sheet(files, sheet, columns)

@@ -222,3 +222,16 @@ def test_workbook_ingest_counts_sheet_rows(spark, sf001):
     assert got.count() == want
     assert got.select("path", "row_no").distinct().count() == want
     assert ingest.workbook_results_ingest(spark, sf001).count() == want
+
+
+def test_read_excel_from_files(spark, tmp_path):
+    results = ("results", [HEADER, (2, [("A", 2004), ("B", "Pursuit, Men"), ("C", True),
+                                        ("D", 25569), ("E", 1)])])
+    for i in range(3):
+        (tmp_path / f"book{i}.xlsx").write_bytes(_workbook([results], date1904=i == 1))
+    from tablekit.sources.excel import read_excel
+
+    out = read_excel(spark, str(tmp_path), "results", [("year", "bigint"), ("entered_on", "date")])
+    rows = out.where("status = 'row'").collect()
+    assert len(rows) == 3 and {r["year"] for r in rows} == {2004}
+    assert sorted(r["entered_on"] for r in rows) == [dt.date(1970, 1, 1)] * 2 + [dt.date(1974, 1, 2)]
