@@ -102,7 +102,9 @@ def test_csv_records_match_brute_force(spark):
     assert len(got) == 8
 
 
-def test_bios_csv_ingest_matches_brute_force_and_loads_once(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bios_csv_ingest_matches_brute_force_and_loads_once(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     rows = pq.read_table(f"{sf001}/bios_csv.parquet").to_pylist()
     want_ok, want_bad = 0, 0
     for r in rows:
@@ -201,7 +203,9 @@ def test_workbooks_pick_sheet_by_name(spark):
     assert rows[("w2.xlsx", 2)]["event"] == "Pursuit, Men"
 
 
-def test_workbook_ingest_counts_sheet_rows(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_workbook_ingest_counts_sheet_rows(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     import re
 
     want = 0
