@@ -155,8 +155,10 @@ def apply_corrections(table: DataFrame, winners: DataFrame, key: str,
             F.broadcast(w.select("__tk_k")), "__tk_k", "left_semi").distinct()
         fresh = winners.join(seen, q(key) == F.col("__tk_k"), "left_anti")
     else:
-        fresh = winners.join(table.select(q(key).alias("__tk_k")), q(key) == F.col("__tk_k"),
-                             "left_anti")
+        # distinct() collapses a hot key map-side, and its hash partitioning
+        # on the key already suits the anti join.
+        keys = table.select(q(key).alias("__tk_k")).distinct()
+        fresh = winners.join(keys, q(key) == F.col("__tk_k"), "left_anti")
     appended = fresh.select(*[
         q(c) if c == key or c in index else F.lit(None).cast(table.schema[c].dataType).alias(c)
         for c in table.columns])

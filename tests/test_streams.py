@@ -71,3 +71,13 @@ def test_fixes_applied_twice_change_nothing(spark, sf0001):
     absent = (ledger.winning_fixes(fixes).join(sales, "sale_id", "left_anti").count())
     assert once.count() == sales.count() + absent
     assert once.where(F.col("shop_id").isNull()).count() == absent
+
+
+def test_corrections_without_broadcast_give_the_same_ledger(spark, sf0001):
+    from tablekit.operators.rows import apply_corrections
+
+    sales = ledger.ledger(spark, sf0001)
+    winners = ledger.winning_fixes(spark.read.parquet(f"{sf0001}/coffee_fixes.parquet"))
+    small = apply_corrections(sales, winners, "sale_id", ["units_sold"], broadcast_rows=1)
+    large = apply_corrections(sales, winners, "sale_id", ["units_sold"], broadcast_rows=None)
+    assert_same_rows(small.collect(), large.collect())
