@@ -276,7 +276,7 @@ def bios_count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_non_null(bios(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect). A double is missing when NULL or NaN.
+# Expected results as SQL (DuckDB dialect). A double is missing when NULL or NaN.
 def _ok(c: str) -> str:
     return f"NOT isnan({c})"
 

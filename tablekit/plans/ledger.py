@@ -179,7 +179,7 @@ def coffee_fixes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*LEDGER_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views.
+# Expected results as SQL (DuckDB dialect) over the tables registered as views.
 PRICE_CASE_SQL = "CASE WHEN coffee_type = 'Espresso' THEN 3.5::DOUBLE ELSE 4.89::DOUBLE END"
 
 TOP_REVENUE_SQL = f"""

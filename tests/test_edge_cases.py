@@ -179,7 +179,7 @@ def test_profile_counts_nan_as_missing(athletes):
     assert shape(athletes).collect()[0].asDict() == {"rows": 11, "columns": 10}
 
 
-# An invented sales ledger with the reference's spaced column names.
+# An invented sales ledger with spaced column names, as a hand-kept sheet has.
 SALES = [
     ("Monday", "Espresso", 5, 0), ("Monday", "Latte", 5, 1), ("Tuesday", None, 3, 2),
     ("Tuesday", "espresso", None, 3), ("Friday", " Espresso", 9, 4), ("Friday", "Espresso", 9, 5),

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against SQL stating its expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -63,13 +63,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001).collect(), duck_rows(sf001, sql))
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if "stream" not in c[0].__name__],
                          ids=[c[0].__name__ for c in CASES if "stream" not in c[0].__name__])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+def test_job_matches_expected_sql_on_odd_rows(spark, data_root, job, sql):
     """The same comparison over the copy with NULLs, repeats and repeated keys."""
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd).collect(), duck_rows(odd, sql))
