@@ -36,13 +36,10 @@ def shared_root(spark: SparkSession) -> str:
     Jobs keep their outputs, quarantines and stream checkpoints under it,
     so they survive the loss of any executor. The setting is read from the
     session; when the SparkContext already has a checkpoint folder, that one
-    is used.
+    is used (Spark starts it from the same setting, plus a unique subfolder).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            root = sc_dir.rsplit("/", 1)[0]
+    sc_dir = spark.sparkContext.getCheckpointDir()
+    root = sc_dir.rsplit("/", 1)[0] if sc_dir else spark.conf.get("spark.checkpoint.dir", None)
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session with no setting: every task runs on this
         # machine, so a fresh local folder is shared by all of them.
