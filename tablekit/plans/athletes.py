@@ -71,17 +71,19 @@ def unparsable_dates(df: DataFrame) -> DataFrame:
     return df.filter(bad).select("athlete_id", "born_date")
 
 
-def write_quarantine(df: DataFrame, job: str, data_dir: str) -> str:
+def write_quarantine(df: DataFrame, job: str, data_dir: str, target: str | None = None) -> str:
     spark = df.sparkSession
-    target = work_dir(spark, job, source_tag(data_dir), "quarantine", fresh=True)
+    target = target or work_dir(spark, job, source_tag(data_dir), "quarantine", fresh=True)
     df.write.parquet(target)
     return target
 
 
-def bios_birth_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse birth dates; unparsable non-blank text is written to a quarantine table."""
+def bios_birth_datetime(spark: SparkSession, data_dir: str,
+                        quarantine: str | None = None) -> DataFrame:
+    """Parse birth dates; unparsable non-blank text is written to a quarantine table
+    (``quarantine``, by default a fresh folder under the shared folder)."""
     df = bios(spark, data_dir)
-    write_quarantine(unparsable_dates(df), "bios_birth_datetime", data_dir)
+    write_quarantine(unparsable_dates(df), "bios_birth_datetime", data_dir, quarantine)
     return _birth_datetime(df).select("athlete_id", "born_date", "birt_datetime")
 
 
@@ -214,18 +216,26 @@ def enriched(df: DataFrame) -> DataFrame:
                      parse_date_text(F.col("born_date")).alias("birt_datetime"))
 
 
-def bios_enrich_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add first name and birth timestamp, export as a CSV folder, quarantine bad dates."""
+def bios_enrich_export(spark: SparkSession, data_dir: str, target: str | None = None,
+                       quarantine: str | None = None) -> DataFrame:
+    """Add first name and birth timestamp, export as a CSV folder, quarantine bad dates.
+
+    An existing ``target`` folder is kept: the job then fails instead of writing.
+    """
     df = bios(spark, data_dir)
     out = enriched(df)
-    write_csv(out, work_dir(spark, "bios_enrich_export", source_tag(data_dir), fresh=True))
-    write_quarantine(unparsable_dates(df), "bios_enrich_export", data_dir)
+    target = target or work_dir(spark, "bios_enrich_export", source_tag(data_dir), fresh=True)
+    write_csv(out, target)
+    write_quarantine(unparsable_dates(df), "bios_enrich_export", data_dir, quarantine)
     return out
 
 
-def bios_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the biographies as a CSV folder and read them back with their types."""
-    target = work_dir(spark, "bios_export_csv", source_tag(data_dir), fresh=True)
+def bios_export_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the biographies as a CSV folder and read them back with their types.
+
+    An existing ``target`` folder is kept: the job then fails instead of writing.
+    """
+    target = target or work_dir(spark, "bios_export_csv", source_tag(data_dir), fresh=True)
     write_csv(bios(spark, data_dir), target)
     return read_csv(spark, target, schema=schema_of(BIOS_DDL))
 

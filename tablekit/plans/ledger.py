@@ -169,12 +169,16 @@ def corrected_ledger(sales: DataFrame, winners: DataFrame) -> DataFrame:
                              broadcast_rows=winners.count())
 
 
-def coffee_fixes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all submitted corrections and write the result as a new table version."""
+def coffee_fixes_apply(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all submitted corrections and write the result as a new table version.
+
+    ``target`` is the new version's folder (it must not exist yet); by
+    default a fresh folder under the shared folder.
+    """
     sales = ledger(spark, data_dir)
     fixes = read_table(spark, data_dir, "coffee_fixes")
     out = corrected_ledger(sales, winning_fixes(fixes))
-    target = work_dir(spark, "coffee_fixes_apply", source_tag(data_dir), fresh=True)
+    target = target or work_dir(spark, "coffee_fixes_apply", source_tag(data_dir), fresh=True)
     out.write.parquet(target)
     return spark.read.parquet(target).select(*LEDGER_COLUMNS)
 

@@ -43,7 +43,8 @@ def test_csv_write_refuses_existing_folder(spark, scratch):
     write_csv(df, f"{scratch}/out")
     with pytest.raises(Exception):
         write_csv(df, f"{scratch}/out")
-    write_csv(df, f"{scratch}/out", mode="overwrite")
+    with pytest.raises(ValueError):
+        write_csv(df, f"{scratch}/out", mode="overwrite")
     header = open(next((f"{scratch}/out/{p}" for p in __import__("os").listdir(f"{scratch}/out")
                         if p.endswith(".csv")))).readline().strip()
     assert header == "id,name,city,height"
@@ -239,3 +240,25 @@ def test_read_excel_from_files(spark, tmp_path):
     rows = out.where("status = 'row'").collect()
     assert len(rows) == 3 and {r["year"] for r in rows} == {2004}
     assert sorted(r["entered_on"] for r in rows) == [dt.date(1970, 1, 1)] * 2 + [dt.date(1974, 1, 2)]
+
+
+def test_exports_keep_existing_output(spark, sf0001, tmp_path):
+    from tablekit.plans import athletes
+
+    target = str(tmp_path / "export")
+    first = athletes.bios_export_csv(spark, sf0001, target=target).count()
+    with pytest.raises(Exception):
+        athletes.bios_export_csv(spark, sf0001, target=target)
+    from tablekit.sources.csv import read_csv
+    from tablekit.sources.tables import schema_of
+
+    kept = read_csv(spark, target, schema=schema_of(athletes.BIOS_DDL))
+    assert kept.count() == first
+
+
+def test_ingest_into_a_chosen_target_loads_each_file_once(spark, sf0001, tmp_path):
+    target = str(tmp_path / "loaded")
+    n = ingest.bios_csv_ingest(spark, sf0001, target=target).count()
+    assert ingest.bios_csv_ingest(spark, sf0001, target=target).count() == n
+    manifest = spark.read.parquet(target).where("status = 'file'").count()
+    assert manifest == spark.read.parquet(f"{sf0001}/bios_csv.parquet").count()
