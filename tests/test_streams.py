@@ -81,3 +81,24 @@ def test_corrections_without_broadcast_give_the_same_ledger(spark, sf0001):
     small = apply_corrections(sales, winners, "sale_id", ["units_sold"], broadcast_rows=1)
     large = apply_corrections(sales, winners, "sale_id", ["units_sold"], broadcast_rows=None)
     assert_same_rows(small.collect(), large.collect())
+
+
+@pytest.mark.parametrize("table,stream_job,batch_job", [
+    ("coffee_sales", jobs.coffee_stream_pricing, ledger.coffee_pricing_revenue),
+    ("bios_csv", jobs.bios_csv_stream_ingest, ingest.bios_csv_ingest),
+    ("workbooks", jobs.workbook_stream_ingest, ingest.workbook_results_ingest),
+])
+def test_restart_after_stop_loses_and_repeats_nothing(spark, sf0001, tmp_path, table, stream_job,
+                                                      batch_job):
+    full = pq.read_table(f"{sf0001}/{table}.parquet")
+    landing = tmp_path / "landing"
+    folder = landing / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    half = full.num_rows // 2
+    pq.write_table(full.slice(0, half), str(folder / "part-0.parquet"))
+    first = stream_job(spark, str(landing)).count()
+    pq.write_table(full.slice(half), str(folder / "part-1.parquet"))
+    after = stream_job(spark, str(landing)).collect()
+    want = batch_job(spark, sf0001).collect()
+    assert first <= len(after)
+    assert_same_rows(after, want)
