@@ -14,6 +14,7 @@ from tablekit.operators.classify import band, rule_label
 from tablekit.operators.columns import select_columns, with_column
 from tablekit.operators.filters import compare, filter_all, filter_expr, filter_isin
 from tablekit.operators.profile import count_non_null, describe, profile_columns, shape
+from tablekit.plans.sql_text import describe_sql, profile_sql
 from tablekit.session import source_tag, work_dir
 from tablekit.sources.csv import read_csv, write_csv
 from tablekit.sources.tables import read_table, schema_of
@@ -362,18 +363,6 @@ FILTER_COUNTS_SQL = "\nUNION ALL\n".join(
     ])
 
 
-def _describe_bios_sql() -> str:
-    from tablekit.plans.ledger import _describe_sql
-
-    return _describe_sql("bios", ["athlete_id", "height_cm", "weight_kg"])
-
-
-def _profile_bios_sql() -> str:
-    from tablekit.plans.ledger import _profile_sql
-
-    return _profile_sql("bios", BIOS_TYPES)
-
-
-DESCRIBE_BIOS_SQL = _describe_bios_sql()
-PROFILE_BIOS_SQL = _profile_bios_sql()
+DESCRIBE_BIOS_SQL = describe_sql("bios", ["athlete_id", "height_cm", "weight_kg"])
+PROFILE_BIOS_SQL = profile_sql("bios", BIOS_TYPES)
 

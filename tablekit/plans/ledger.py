@@ -16,6 +16,7 @@ from tablekit.operators.positions import with_row_index
 from tablekit.operators.profile import approx_quartiles, describe, profile_columns, shape
 from tablekit.operators.rows import (apply_corrections, latest_per_key, row_keys, rows_by_label,
                                      rows_by_position, rows_by_range, set_key, set_value)
+from tablekit.plans.sql_text import describe_sql, profile_sql
 from tablekit.session import ensure_checkpoint_dir, source_tag, work_dir
 from tablekit.sources.tables import read_table
 
@@ -267,29 +268,8 @@ SELECT w.sale_id, NULL, NULL, NULL, NULL, w.units_sold, NULL
 FROM w WHERE w.sale_id NOT IN (SELECT sale_id FROM coffee_sales)"""
 
 
-def _describe_sql(table: str, columns: list[str]) -> str:
-    parts = []
-    for c in columns:
-        v = f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END"
-        parts.append(
-            f"SELECT '{c}' AS column_name, count({v})::BIGINT AS count, avg({v}) AS mean, "
-            f"stddev_samp({v}) AS std, min({v}) AS min, "
-            f"quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50, "
-            f"quantile_cont({v}, 0.75) AS q75, max({v}) AS max FROM {table}")
-    return "\nUNION ALL\n".join(parts)
-
-
-def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
-    parts = []
-    for i, (c, t) in enumerate(columns):
-        nn = f"count(CASE WHEN NOT isnan({c}) THEN 1 END)" if t == "double" else f"count({c})"
-        parts.append(f"SELECT {i}::INTEGER AS position, '{c}' AS column_name, '{t}' AS data_type, "
-                     f"{nn}::BIGINT AS non_null, count(*)::BIGINT AS rows FROM {table}")
-    return "\nUNION ALL\n".join(parts)
-
-
 LEDGER_TYPES = [("sale_id", "bigint"), ("shop_id", "bigint"), ("sale_date", "date"),
                 ("weekday", "string"), ("coffee_type", "string"), ("units_sold", "bigint"),
                 ("recorded_at", "timestamp_ntz")]
-DESCRIBE_LEDGER_SQL = _describe_sql("coffee_sales", ["sale_id", "shop_id", "units_sold"])
-PROFILE_LEDGER_SQL = _profile_sql("coffee_sales", LEDGER_TYPES)
+DESCRIBE_LEDGER_SQL = describe_sql("coffee_sales", ["sale_id", "shop_id", "units_sold"])
+PROFILE_LEDGER_SQL = profile_sql("coffee_sales", LEDGER_TYPES)

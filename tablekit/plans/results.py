@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablekit.operators.profile import describe, profile_columns
-from tablekit.plans.ledger import _describe_sql, _profile_sql
+from tablekit.plans.sql_text import describe_sql, profile_sql
 from tablekit.sources.tables import load_declared, read_table, schema_of, table_path
 
 RESULTS_DDL = ("year bigint, season string, discipline string, event string, athlete_id bigint, "
@@ -35,5 +35,5 @@ def results_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 RESULTS_TYPES = [(f.name, f.dataType.simpleString()) for f in RESULTS_SCHEMA.fields]
 RESULTS_SQL = ("SELECT year, season, discipline, event, athlete_id, noc, team, place, tied, medal "
                "FROM results")
-DESCRIBE_RESULTS_SQL = _describe_sql("results", NUMERIC)
-PROFILE_RESULTS_SQL = _profile_sql("results", RESULTS_TYPES)
+DESCRIBE_RESULTS_SQL = describe_sql("results", NUMERIC)
+PROFILE_RESULTS_SQL = profile_sql("results", RESULTS_TYPES)

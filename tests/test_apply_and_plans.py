@@ -41,11 +41,23 @@ def test_filters_reach_the_parquet_scan(spark, sf001):
     assert "EqualTo(born_country,TUR)" in plan
 
 
-def test_rule_jobs_have_no_python(spark, sf001):
-    for job in (athletes.bios_classify, athletes.bios_filter_counts, ledger.coffee_pricing_revenue,
-                athletes.bios_first_name_ahmet):
+PYTHON_JOBS = {"bios_apply_value_function", "bios_apply_row_function"}
+
+
+def test_batch_jobs_run_without_python(spark, sf001):
+    """Only caller functions (and file decoders, not listed here) run in Python."""
+    from tablekit.plans import results
+
+    jobs = [getattr(m, n) for m in (athletes, ledger, results) for n in dir(m)
+            if n.startswith(("bios_", "coffee_", "results_")) and callable(getattr(m, n))]
+    checked = 0
+    for job in jobs:
+        if job.__name__ in PYTHON_JOBS or job.__name__ == "bios_birth_datetime_strict":
+            continue
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+        checked += 1
+    assert checked >= 45
 
 
 def test_top_revenue_is_a_top_k(spark, sf001):
