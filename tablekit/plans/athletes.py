@@ -128,17 +128,19 @@ def bios_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def height_band_of(x: float) -> str:
-    """The height-band rule as a plain Python function of one value."""
-    return "Short" if x < 165 else ("Average" if x < 180 else "Tall")
+    """The height bands as a plain Python function of one value (NaN fails every test)."""
+    for bound, label in zip(HEIGHT_BOUNDS, HEIGHT_LABELS):
+        if x < bound:
+            return label
+    return HEIGHT_LABELS[-1]
 
 
 def body_class_of(row) -> str:
-    """The body-class rule as a plain Python function of one row."""
-    if row["height_cm"] < 165 and row["weight_kg"] < 65:
-        return "LightWeight"
-    if row["height_cm"] < 180 and row["weight_kg"] < 75:
-        return "Middleweight"
-    return "HeavyWeight"
+    """The body classes as a plain Python function of one row (NaN fails every test)."""
+    for label, max_height, max_weight in (LIGHT, MIDDLE):
+        if row["height_cm"] < max_height and row["weight_kg"] < max_weight:
+            return label
+    return HEAVY
 
 
 def bios_apply_value_function(spark: SparkSession, data_dir: str) -> DataFrame:
