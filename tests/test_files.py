@@ -262,3 +262,15 @@ def test_ingest_into_a_chosen_target_loads_each_file_once(spark, sf0001, tmp_pat
     assert ingest.bios_csv_ingest(spark, sf0001, target=target).count() == n
     manifest = spark.read.parquet(target).where("status = 'file'").count()
     assert manifest == spark.read.parquet(f"{sf0001}/bios_csv.parquet").count()
+
+
+def test_csv_read_with_inferred_types(spark, scratch):
+    path = f"{scratch}/coffee.csv"
+    # Invented coffee sales with the spaced column names of a hand-kept sheet.
+    with open(path, "w", newline="") as f:
+        f.write('Day,Coffee Type,Units Sold\nMonday,Espresso,25\nMonday,Latte,15\n'
+                'Tuesday,"Espresso, double",30\n')
+    df = read_csv(spark, path)
+    assert df.columns == ["Day", "Coffee Type", "Units Sold"]
+    assert dict(df.dtypes)["Units Sold"] == "int"
+    assert [r["Coffee Type"] for r in df.collect()] == ["Espresso", "Latte", "Espresso, double"]
