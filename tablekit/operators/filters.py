@@ -90,7 +90,8 @@ def filter_excluding_chars(df: DataFrame, col: str, chars: str) -> DataFrame:
 # condition using any of them is not pre-filtered on the raw columns.
 _NULL_AWARE = re.compile(
     r"\b(coalesce|nvl|nvl2|ifnull|isnull|isnotnull|nanvl|isnan|case|if|is|"
-    r"nullif|equal_null|try_\w+)\b|<=>", re.IGNORECASE)
+    r"nullif|equal_null|greatest|least|concat_ws|array|map|struct|named_struct|"
+    r"try_\w+)\b|<=>", re.IGNORECASE)
 
 
 def filter_expr(df: DataFrame, condition: str, nan_safe: bool = True) -> DataFrame:

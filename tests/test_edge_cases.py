@@ -273,3 +273,7 @@ def test_inline_table_with_labels(spark):
     df = inline_table(spark, [[1, 2, 3], [4, 5, 6], [7, 8, 9]], ["A", "B", "C"], labels=["x", "y", "z"])
     assert df.columns == ["row_key", "A", "B", "C"]
     assert [tuple(r) for r in df.collect()] == [("x", 1, 2, 3), ("y", 4, 5, 6), ("z", 7, 8, 9)]
+
+
+def test_text_condition_with_null_skipping_function(athletes):
+    assert ids(filter_expr(athletes, "greatest(height_cm, 0) > 200")) == [6, 7]
