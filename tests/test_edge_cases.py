@@ -276,4 +276,5 @@ def test_inline_table_with_labels(spark):
 
 
 def test_text_condition_with_null_skipping_function(athletes):
-    assert ids(filter_expr(athletes, "greatest(height_cm, 0) > 200")) == [6, 7]
+    # greatest() skips a missing height, so both the NULL and the NaN height pass.
+    assert ids(filter_expr(athletes, "greatest(height_cm, 0) < 50")) == [8, 10]
