@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.functions.dates import parse_date_text
+from tablekit.functions.dates import parse_date_text, parse_with_format, strict
 from tablekit.functions.text import first_token, token_at
 
 
@@ -84,9 +84,21 @@ def split_token(df: DataFrame, name: str, col: str, sep: str = " ", index: int =
     return with_column(df, name, value)
 
 
-def parse_datetime(df: DataFrame, name: str, col: str) -> DataFrame:
-    """Date text (``YYYY``, ``YYYY-MM``, ``YYYY-MM-DD``) to a timestamp_ntz; NULL otherwise."""
-    return with_column(df, name, parse_date_text(q(col)))
+def parse_datetime(df: DataFrame, name: str, col: str, fmt: str | None = None,
+                   errors: str = "raise") -> DataFrame:
+    """Date text to a timestamp_ntz column.
+
+    Without ``fmt`` the text, trimmed, must be ``YYYY``, ``YYYY-MM`` or
+    ``YYYY-MM-DD`` naming a real date; with ``fmt`` it must match that Spark
+    datetime pattern. Blank text gives NULL. Other text fails the job
+    (``errors="raise"``, checked inside the scan) or gives NULL
+    (``errors="coerce"``).
+    """
+    if errors not in ("raise", "coerce"):
+        raise ValueError("errors must be 'raise' or 'coerce'")
+    parsed = parse_date_text(q(col)) if fmt is None else parse_with_format(q(col), fmt)
+    value = strict(parsed, q(col), col) if errors == "raise" else parsed
+    return with_column(df, name, value)
 
 
 def extract_year(df: DataFrame, name: str, col: str) -> DataFrame:

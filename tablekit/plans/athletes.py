@@ -11,7 +11,7 @@ from tablekit.functions.missing import present
 from tablekit.functions.text import contains_any, first_token, has_none_of
 from tablekit.operators.apply import map_column, map_rows
 from tablekit.operators.classify import band, rule_label
-from tablekit.operators.columns import select_columns, with_column
+from tablekit.operators.columns import parse_datetime, with_column
 from tablekit.operators.filters import compare, filter_all, filter_expr, filter_isin
 from tablekit.operators.profile import count_non_null, describe, profile_columns, shape
 from tablekit.plans.sql_text import describe_sql, profile_sql
@@ -91,13 +91,8 @@ def bios_birth_datetime(spark: SparkSession, data_dir: str,
 def bios_birth_datetime_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse birth dates; the job fails, quoting the text, on the first value that
     is neither blank nor a date. The check runs inside the same scan."""
-    df = bios(spark, data_dir)
-    text = F.col("born_date")
-    parsed = parse_date_text(text)
-    bad = ~date_text_blank(text) & parsed.isNull()
-    checked = F.when(bad, F.raise_error(F.concat(F.lit("born_date is not a date: '"), text,
-                                                 F.lit("'")))).otherwise(parsed)
-    return df.select("athlete_id", "born_date", checked.cast("timestamp_ntz").alias("birt_datetime"))
+    df = parse_datetime(bios(spark, data_dir), "birt_datetime", "born_date", errors="raise")
+    return df.select("athlete_id", "born_date", "birt_datetime")
 
 
 def bios_born_year(spark: SparkSession, data_dir: str) -> DataFrame:

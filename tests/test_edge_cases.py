@@ -98,7 +98,7 @@ def test_text_condition_with_null_aware_function(athletes):
 
 def test_first_name_year_band_and_class(athletes):
     df = split_token(athletes, "first", "name")
-    df = extract_year(parse_datetime(df, "ts", "born_date"), "year", "ts")
+    df = extract_year(parse_datetime(df, "ts", "born_date", errors="coerce"), "year", "ts")
     df = df.withColumn("band", height_category(df)).withColumn("cls", body_class(df))
     for r in df.collect():
         assert r["first"] == r["want_first"], r
@@ -278,3 +278,15 @@ def test_inline_table_with_labels(spark):
 def test_text_condition_with_null_skipping_function(athletes):
     # greatest() skips a missing height, so both the NULL and the NaN height pass.
     assert ids(filter_expr(athletes, "greatest(height_cm, 0) < 50")) == [8, 10]
+
+
+def test_parse_datetime_formats_and_errors(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([("31/12/1960",), (" ",), (None,)], "d string")
+    got = parse_datetime(df, "t", "d", fmt="dd/MM/yyyy").collect()
+    assert [r["t"] for r in got] == [dt.datetime(1960, 12, 31), None, None]
+    bad = spark.createDataFrame([("1975-02-30",)], "d string")
+    with pytest.raises(Exception, match="1975-02-30"):
+        parse_datetime(bad, "t", "d").collect()
+    assert parse_datetime(bad, "t", "d", errors="coerce").collect()[0]["t"] is None
