@@ -128,3 +128,15 @@ def test_sample_exact_size_no_repeats_any_partitioning(spark, keys, n, parts):
     b = sample_n(df.repartition(parts), n, seed=7).collect()
     assert len(a) == min(n, len(keys)) and len({r["i"] for r in a}) == len(a)
     assert sorted(r["i"] for r in a) == sorted(r["i"] for r in b)
+
+
+def test_catalogue_lists_every_job_and_runs_one(spark, sf0001, capsys, tmp_path):
+    from tablekit.jobs import catalogue, main
+
+    names = catalogue()
+    assert len(names) == 62 and "coffee_top_revenue" in names and "bios" not in names
+    assert main(["list"]) == 0
+    assert "coffee_top_revenue" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["run", "coffee_top_revenue", sf0001, "--show", "0", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 20

@@ -122,7 +122,7 @@ def test_bios_csv_ingest_matches_brute_force_and_loads_once(spark, data_root, fo
             want_bad += not good
     first = ingest.bios_csv_ingest(spark, sf001)
     assert first.count() == want_ok
-    target = ingest.bios_csv_target(spark, sf001)
+    target = ingest.csv_load_target(spark, sf001)
     assert ingest.quarantined_records(spark, target).count() == want_bad
     again = ingest.bios_csv_ingest(spark, sf001)
     assert again.count() == want_ok
