@@ -290,3 +290,21 @@ def test_parse_datetime_formats_and_errors(spark):
     with pytest.raises(Exception, match="1975-02-30"):
         parse_datetime(bad, "t", "d").collect()
     assert parse_datetime(bad, "t", "d", errors="coerce").collect()[0]["t"] is None
+
+
+def test_declared_load_checks_names_and_types(spark, tmp_path):
+    from tablekit.plans.results import RESULTS_SCHEMA
+    from tablekit.sources.tables import load_declared
+
+    good = spark.createDataFrame([(2000, "Summer", "Rowing", "Pairs, Men", 1, "TUR", None, 3, False,
+                                   None, "extra")],
+                                 RESULTS_SCHEMA.simpleString()[7:-1] + ", note string")
+    good.write.parquet(str(tmp_path / "good"))
+    out = load_declared(spark, str(tmp_path / "good"), RESULTS_SCHEMA)
+    assert out.columns == [f.name for f in RESULTS_SCHEMA.fields] and out.count() == 1
+    good.drop("medal").write.parquet(str(tmp_path / "missing"))
+    with pytest.raises(ValueError, match="missing column medal"):
+        load_declared(spark, str(tmp_path / "missing"), RESULTS_SCHEMA)
+    good.withColumn("place", F.col("place").cast("double")).write.parquet(str(tmp_path / "typed"))
+    with pytest.raises(ValueError, match="place is double"):
+        load_declared(spark, str(tmp_path / "typed"), RESULTS_SCHEMA)
