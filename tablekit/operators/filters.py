@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.missing import is_float_type
 from tablekit.functions.text import has_none_of
 from tablekit.operators.columns import q
+from tablekit.operators.sizing import can_broadcast
 
 _OPS = {
     ">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le,
@@ -58,8 +59,8 @@ def filter_isin(df: DataFrame, col: str, values) -> DataFrame:
     ``values`` may be a Python sequence or a one-column DataFrame. Each input
     row appears once however often its value is listed: short lists become an
     IN filter that reaches the Parquet reader; long lists and DataFrames
-    become a left semi join (broadcast when the list length is known to be
-    bounded, otherwise left to adaptive execution).
+    become a left semi join, broadcast when the list's estimated size is
+    within the broadcast limit, otherwise left to adaptive execution.
     """
     if isinstance(values, DataFrame):
         keys = values.select(values.columns[0]).where(F.col(values.columns[0]).isNotNull())
@@ -71,7 +72,9 @@ def filter_isin(df: DataFrame, col: str, values) -> DataFrame:
     dtype = df.schema[col].dataType
     spark = df.sparkSession
     keys = spark.createDataFrame([(v,) for v in members], f"__tk_key {dtype.simpleString()}")
-    return df.join(F.broadcast(keys), q(col) == F.col("__tk_key"), "left_semi")
+    if can_broadcast(len(members), keys.schema):
+        keys = F.broadcast(keys)
+    return df.join(keys, q(col) == F.col("__tk_key"), "left_semi")
 
 
 def filter_contains(df: DataFrame, col: str, pattern: str, regex: bool = True) -> DataFrame:

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.columns import q, with_column
 from tablekit.operators.filters import ISIN_LITERAL_LIMIT
+from tablekit.operators.sizing import can_broadcast
 from tablekit.operators.positions import SortKey, sort_columns, with_row_index
 
 # Position ranges ending before this are served by a top-k instead of a full index.
 TOP_K_LIMIT = 100_000
-# A keyed side with at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 5_000_000
-
-
 def set_key(df: DataFrame, col: str, name: str = "row_key") -> DataFrame:
     """Relabel rows by a copy of ``col``; the column stays and labels may repeat."""
     return with_column(df, name, q(col))
@@ -49,14 +46,15 @@ def rows_by_label(df: DataFrame, key: str, labels: Sequence, strict: bool = True
         if len(labels) <= ISIN_LITERAL_LIMIT:
             hits = keys.where(F.col("__tk_label").isin(list(set(labels))))
         else:
-            hits = keys.join(F.broadcast(request.select("__tk_label").distinct())
-                             if len(labels) <= BROADCAST_ROW_LIMIT
-                             else request.select("__tk_label").distinct(), "__tk_label", "left_semi")
+            wanted = request.select("__tk_label").distinct()
+            if can_broadcast(len(labels), request.schema):
+                wanted = F.broadcast(wanted)
+            hits = keys.join(wanted, "__tk_label", "left_semi")
         found = {r[0] for r in hits.distinct().collect()}
         absent = [v for v in dict.fromkeys(labels) if v not in found]
         if absent:
             raise KeyError(f"labels not found: {absent[:20]}")
-    side = F.broadcast(request) if len(labels) <= BROADCAST_ROW_LIMIT else request
+    side = F.broadcast(request) if can_broadcast(len(labels), request.schema) else request
     out = df.join(side, q(key) == F.col("__tk_label"))
     return out.select(name, *[q(c) for c in df.columns])
 
@@ -136,12 +134,12 @@ def apply_corrections(table: DataFrame, winners: DataFrame, key: str,
 
     Values are taken even when NULL. A winning key with no row in ``table`` is
     appended as one row with the other columns NULL. ``broadcast_rows`` is the
-    winners' row count when known: at or below ``BROADCAST_ROW_LIMIT`` both
-    joins broadcast the winners, so the large table is never shuffled;
-    otherwise they are shuffle joins, with adaptive execution splitting
-    skewed keys.
+    winners' row count when known: when they are estimated at no more than
+    ``BROADCAST_BYTES_LIMIT`` both joins broadcast them, so the large table is
+    never shuffled; otherwise they are shuffle joins, with adaptive execution
+    splitting skewed keys.
     """
-    small = broadcast_rows is not None and broadcast_rows <= BROADCAST_ROW_LIMIT
+    small = can_broadcast(broadcast_rows, winners.schema)
     w = winners.select(F.col(key).alias("__tk_k"), F.lit(True).alias("__tk_hit"),
                        *[q(c).alias(f"__tk_new_{i}") for i, c in enumerate(value_cols)])
     w_side = F.broadcast(w) if small else w

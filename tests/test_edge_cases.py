@@ -308,3 +308,12 @@ def test_declared_load_checks_names_and_types(spark, tmp_path):
     good.withColumn("place", F.col("place").cast("double")).write.parquet(str(tmp_path / "typed"))
     with pytest.raises(ValueError, match="place is double"):
         load_declared(spark, str(tmp_path / "typed"), RESULTS_SCHEMA)
+
+
+def test_broadcast_size_check(spark):
+    from tablekit.operators.sizing import can_broadcast
+
+    schema = spark.createDataFrame([(1, 2)], "k long, v long").schema
+    assert can_broadcast(1_000_000, schema)
+    assert not can_broadcast(10_000_000, schema)
+    assert not can_broadcast(None, schema)
