@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import date_text_blank, parse_date_text
-from tablekit.functions.missing import present
 from tablekit.functions.text import contains_any, first_token, has_none_of
 from tablekit.operators.apply import map_column, map_rows
 from tablekit.operators.classify import band, rule_label

@@ -10,7 +10,6 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tablekit.plans import ingest
 from tablekit.sources.csv import csv_records, read_csv, typed_records, write_csv
