@@ -96,8 +96,9 @@ def ranked_value_counts(df: DataFrame, columns: Sequence[str]):
         for c in columns])).alias("s")).select("s.column_name", "s.v").where(F.col("v").isNotNull())
     counted = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
     part = "__tk_part"
-    # The window below sorts each partition itself, so no sort is needed here.
+    # Sorted runs make the window's own sort after its exchange cheap.
     ranged = (counted.repartitionByRange(_partition_count(df, None), "column_name", "v")
+              .sortWithinPartitions("column_name", "v")
               .withColumn(part, F.spark_partition_id())).checkpoint(eager=True)
     totals = sorted((r[0], r[1], r[2]) for r in
                     ranged.groupBy("column_name", part).agg(F.sum("cnt")).collect())
