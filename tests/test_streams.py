@@ -95,10 +95,11 @@ def test_restart_after_stop_loses_and_repeats_nothing(spark, sf0001, tmp_path, t
     folder = landing / f"{table}.parquet"
     folder.mkdir(parents=True)
     half = full.num_rows // 2
-    pq.write_table(full.slice(0, half), str(folder / "part-0.parquet"))
-    first = stream_job(spark, str(landing)).count()
-    pq.write_table(full.slice(half), str(folder / "part-1.parquet"))
-    after = stream_job(spark, str(landing)).collect()
+    pq.write_table(full.slice(0, half // 2), str(folder / "part-0.parquet"))
+    pq.write_table(full.slice(half // 2, half - half // 2), str(folder / "part-1.parquet"))
+    first = stream_job(spark, str(landing), max_files_per_trigger=1).count()
+    pq.write_table(full.slice(half), str(folder / "part-2.parquet"))
+    after = stream_job(spark, str(landing), max_files_per_trigger=1).collect()
     want = batch_job(spark, sf0001).collect()
     assert first <= len(after)
     assert_same_rows(after, want)
