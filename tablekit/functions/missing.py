@@ -12,10 +12,12 @@ from pyspark.sql import types as T
 
 
 def is_float_type(dtype: T.DataType) -> bool:
+    """Whether values of this type can be NaN."""
     return isinstance(dtype, (T.DoubleType, T.FloatType))
 
 
 def column_type(df: DataFrame, name: str) -> T.DataType:
+    """The Spark type of a column."""
     return df.schema[name].dataType
 
 

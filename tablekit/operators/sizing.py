@@ -17,4 +17,5 @@ def estimated_bytes(rows: int, schema) -> int:
 
 
 def can_broadcast(rows: int | None, schema) -> bool:
+    """Whether ``rows`` rows of ``schema`` fit the broadcast limit."""
     return rows is not None and estimated_bytes(rows, schema) <= BROADCAST_BYTES_LIMIT

@@ -37,6 +37,7 @@ AEKSUIYO = "AaEeKkSsUuIiYyOo"
 
 
 def bios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The biography table of a data folder."""
     return read_table(spark, data_dir, "bios")
 
 
@@ -53,10 +54,12 @@ def body_class(df: DataFrame) -> Column:
 
 
 def born_year(col: Column) -> Column:
+    """Calendar year of date text, NULL where it is not a date."""
     return F.year(parse_date_text(col)).cast("bigint")
 
 
 def bios_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every athlete's first name: the name text before its first space."""
     df = bios(spark, data_dir)
     return df.select("athlete_id", "name", first_token(F.col("name")).alias("first_name"))
 
@@ -72,6 +75,7 @@ def unparsable_dates(df: DataFrame) -> DataFrame:
 
 
 def write_quarantine(df: DataFrame, job: str, data_dir: str, target: str | None = None) -> str:
+    """Write rejected rows to a quarantine table and return its folder."""
     spark = df.sparkSession
     target = target or work_dir(spark, job, source_tag(data_dir), "quarantine", fresh=True)
     df.write.parquet(target)
@@ -95,16 +99,19 @@ def bios_birth_datetime_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bios_born_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every athlete's birth year from the birth-date text."""
     df = bios(spark, data_dir)
     return df.select("athlete_id", "name", born_year(F.col("born_date")).alias("born_year"))
 
 
 def bios_height_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every athlete's height band: Short, Average or Tall."""
     df = bios(spark, data_dir)
     return df.select("athlete_id", "name", height_category(df).alias("height_category"))
 
 
 def bios_weight_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every athlete's body class: LightWeight, Middleweight or HeavyWeight."""
     df = bios(spark, data_dir)
     return df.select("athlete_id", "name", body_class(df).alias("Category"))
 
@@ -118,6 +125,7 @@ def classified(df: DataFrame) -> DataFrame:
 
 
 def bios_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Height band, body class and birth year of every athlete."""
     return classified(bios(spark, data_dir))
 
 
@@ -150,31 +158,37 @@ def bios_apply_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bios_taller_220(spark: SparkSession, data_dir: str) -> DataFrame:
+    """athlete_id, name and weight of athletes taller than 220 cm."""
     df = bios(spark, data_dir)
     return df.filter(compare(df, "height_cm", ">", 220)).select("athlete_id", "name", "weight_kg")
 
 
 def bios_tall_heavy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes taller than 215 cm and heavier than 130 kg."""
     df = bios(spark, data_dir)
     return filter_all(df, compare(df, "height_cm", ">", 215), compare(df, "weight_kg", ">", 130))
 
 
 def bios_name_mohammad_jesus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes whose name contains 'Mohammad' or 'Jesus'."""
     df = bios(spark, data_dir)
     return df.filter(contains_any(F.col("name"), ["Mohammad", "Jesus"]))
 
 
 def bios_names_no_vowels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes whose name holds none of the vowels AEIOU in either case."""
     df = bios(spark, data_dir)
     return df.filter(has_none_of(F.col("name"), VOWELS))
 
 
 def bios_names_no_aeksuiyo_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-missing counts per column among names without A, E, K, S, U, I, Y, O."""
     df = bios(spark, data_dir)
     return count_non_null(df.filter(has_none_of(F.col("name"), AEKSUIYO)), with_position=True)
 
 
 def bios_tur_ahmet_tall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes born in TUR with 'Ahmet' in their name, at least 180 cm tall."""
     df = bios(spark, data_dir)
     in_tur = filter_isin(df, "born_country", ["TUR"])
     return filter_all(in_tur, contains_any(F.col("name"), ["Ahmet"]),
@@ -185,10 +199,12 @@ TUR_TALL_HEAVY_CONDITION = 'born_country == "TUR" and height_cm >= 180 and weigh
 
 
 def bios_query_tur_tall_heavy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes selected by a text condition on country, height and weight."""
     return filter_expr(bios(spark, data_dir), TUR_TALL_HEAVY_CONDITION)
 
 
 def bios_first_name_ahmet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes whose first name is exactly 'Ahmet', with the first name."""
     df = bios(spark, data_dir)
     first = first_token(F.col("name"))
     # startswith reaches the Parquet reader; the exact token test follows.
@@ -209,6 +225,7 @@ def bios_country_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched(df: DataFrame) -> DataFrame:
+    """The biography columns plus first name and parsed birth timestamp."""
     return df.select(*BIOS_COLUMNS, first_token(F.col("name")).alias("first_name"),
                      parse_date_text(F.col("born_date")).alias("birt_datetime"))
 
@@ -239,6 +256,7 @@ def bios_export_csv(spark: SparkSession, data_dir: str, target: str | None = Non
 
 # Predicates counted by bios_filter_counts, by name.
 def filter_predicates(df: DataFrame) -> dict[str, Column]:
+    """The seven counted filters as NaN-aware conditions, by name."""
     name = F.col("name")
     return {
         "tall_220": compare(df, "height_cm", ">", 220),
@@ -264,22 +282,27 @@ def bios_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bios_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name, type and non-missing count of every biography column."""
     return profile_columns(bios(spark, data_dir))
 
 
 def bios_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with exact quartiles of athlete_id, height and weight."""
     return describe(bios(spark, data_dir), ["athlete_id", "height_cm", "weight_kg"])
 
 
 def bios_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with approximate quartiles of athlete_id, height and weight."""
     return describe(bios(spark, data_dir), ["athlete_id", "height_cm", "weight_kg"], exact=False)
 
 
 def bios_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the biographies."""
     return shape(bios(spark, data_dir))
 
 
 def bios_count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-missing values in every biography column."""
     return count_non_null(bios(spark, data_dir))
 
 

@@ -30,6 +30,7 @@ TRIAL_PRICE = 4.99
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales ledger table of a data folder."""
     return read_table(spark, data_dir, "coffee_sales")
 
 
@@ -60,95 +61,117 @@ def coffee_top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coffee_pricing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger line with its product price and revenue, other columns as loaded."""
     return priced_ledger(ledger(spark, data_dir))
 
 
 def coffee_espresso_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger line with new_price: 3.5 for 'Espresso', 4.89 otherwise."""
     return with_price(ledger(spark, data_dir), "new_price")
 
 
 def coffee_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger line with new_price and revenue = units_sold * new_price."""
     return with_revenue(with_price(ledger(spark, data_dir), "new_price"), "new_price")
 
 
 def coffee_constant_price_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A flat price column added and dropped again: the ledger unchanged."""
     return drop_columns(with_constant(ledger(spark, data_dir), "price", TRIAL_PRICE), ["price"])
 
 
 def coffee_rename_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product price added as new_price, then renamed to price."""
     priced = with_price(ledger(spark, data_dir), "new_price")
     return rename_columns(priced, {"new_price": "price", "old_price": "legacy_price"})
 
 
 def coffee_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger relabelled by its weekday text (labels may repeat)."""
     return set_key(ledger(spark, data_dir), "weekday", "row_key")
 
 
 def coffee_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label of every ledger row, repeats included."""
     return row_keys(ledger(spark, data_dir), "sale_id")
 
 
 def coffee_rows_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows for labels 0, 3 and 4, with each label's request position."""
     return rows_by_label(ledger(spark, data_dir), "sale_id", [0, 3, 4])
 
 
 def coffee_label_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows labelled 5 to 12, both ends included."""
     return rows_by_range(ledger(spark, data_dir), "sale_id", 5, 12)
 
 
 def coffee_type_from_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and product of every ledger row from label 5 onward."""
     return rows_by_range(ledger(spark, data_dir), "sale_id", start=5,
                          columns=["sale_id", "coffee_type"])
 
 
 def coffee_rows_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions 5 to 11 by label order, with the columns at ordinals 0 and 2."""
     df = ledger(spark, data_dir)
     cols = [df.columns[0], df.columns[2]]
     return rows_by_position(df, ["sale_id"], 5, 12, columns=cols)
 
 
 def coffee_set_units_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold of label 1 set to 7, the label appended if absent."""
     return set_value(ledger(spark, data_dir), "sale_id", 1, "units_sold", 7)
 
 
 def coffee_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five ledger rows by label."""
     return head(ledger(spark, data_dir), 5, ["sale_id"])
 
 
 def coffee_sort_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row with its place by units sold ascending, missing last."""
     return sort_rows(ledger(spark, data_dir), "units_sold", True, [("sale_id", True)], "sort_pos")
 
 
 def coffee_sort_units_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row with its place by units sold descending, missing last."""
     return sort_rows(ledger(spark, data_dir), "units_sold", False, [("sale_id", True)], "sort_pos")
 
 
 def coffee_sort_units_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row with its place by units descending, then product ascending."""
     return sort_rows(ledger(spark, data_dir), ["units_sold", "coffee_type"], [0, 1],
                      [("sale_id", True)], "sort_pos")
 
 
 def coffee_sample_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of ten whole ledger rows (seed 1)."""
     return sample_n(ledger(spark, data_dir), 10, seed=1)
 
 
 def coffee_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row with its zero-based position by label."""
     return with_row_index(ledger(spark, data_dir), ["sale_id"], "row_pos")
 
 
 def coffee_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with exact quartiles of the numeric ledger columns."""
     return describe(ledger(spark, data_dir))
 
 
 def coffee_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name, type and non-missing count of every ledger column."""
     return profile_columns(ledger(spark, data_dir))
 
 
 def coffee_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the ledger."""
     return shape(ledger(spark, data_dir))
 
 
 def coffee_units_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, min, approximate quartiles and max of units sold."""
     return approx_quartiles(ledger(spark, data_dir), "units_sold")
 
 

@@ -21,14 +21,17 @@ def results_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name, type and non-missing count of every results column."""
     return profile_columns(read_table(spark, data_dir, "results"))
 
 
 def results_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with exact quartiles of year, athlete_id and place."""
     return describe(read_table(spark, data_dir, "results"), NUMERIC)
 
 
 def results_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with approximate quartiles of year, athlete_id and place."""
     return describe(read_table(spark, data_dir, "results"), NUMERIC, exact=False)
 
 

@@ -181,6 +181,7 @@ def _decode_workbook(path: str, content: bytes, sheet: str, columns):
 
 
 def sheet_rows_schema(columns: Sequence[tuple[str, str]]) -> T.StructType:
+    """Output schema of ``load_sheet`` for the given columns."""
     fields = [T.StructField("status", T.StringType()), T.StructField("path", T.StringType()),
               T.StructField("row_no", T.LongType())]
     fields += [T.StructField(n, type_of(t)) for n, t in columns]

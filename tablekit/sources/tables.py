@@ -21,6 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -72,6 +73,7 @@ SIMPLE_TYPES = {
 
 
 def type_of(name: str) -> T.DataType:
+    """The Spark type of a simple type name such as 'bigint'."""
     return SIMPLE_TYPES[name.strip().lower()]
 
 
