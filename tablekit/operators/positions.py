@@ -50,6 +50,19 @@ def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
                df.rdd.getNumPartitions())
 
 
+def range_sorted(df: DataFrame, order_by: Sequence[SortKey], num_partitions: int | None = None,
+                 tie: str = "__tk_tie") -> DataFrame:
+    """Range-partitioned and sorted by ``order_by`` plus a unique tiebreak column ``tie``.
+
+    The tiebreak makes the order total, so rows sharing a hot key are cut
+    across several partitions instead of landing in one.
+    """
+    order = [*sort_columns(df, order_by), F.col(tie).asc()]
+    return (df.withColumn(tie, F.monotonically_increasing_id())
+            .repartitionByRange(_partition_count(df, num_partitions), *order)
+            .sortWithinPartitions(*order))
+
+
 def with_row_index(df: DataFrame, order_by: Sequence[SortKey], name: str = "row_pos",
                    num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: each row's zero-based position under ``order_by``.
@@ -59,12 +72,8 @@ def with_row_index(df: DataFrame, order_by: Sequence[SortKey], name: str = "row_
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = sort_columns(df, order_by)
     tie, part, local = "__tk_tie", "__tk_part", "__tk_local"
-    order = [*keys, F.col(tie).asc()]
-    ranged = (df.withColumn(tie, F.monotonically_increasing_id())
-              .repartitionByRange(_partition_count(df, num_partitions), *order)
-              .sortWithinPartitions(*order)
+    ranged = (range_sorted(df, order_by, num_partitions, tie)
               .withColumn(part, F.spark_partition_id())
               .withColumn(local, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))

@@ -140,3 +140,18 @@ def test_catalogue_lists_every_job_and_runs_one(spark, sf0001, capsys, tmp_path)
     out = str(tmp_path / "top")
     assert main(["run", "coffee_top_revenue", sf0001, "--show", "0", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 20
+
+
+def test_hot_key_is_spread_over_range_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from tablekit.operators.positions import range_sorted
+
+    # A third of the rows share key 7.
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), "id")
+    ranged = range_sorted(df.repartition(6), ["k"], num_partitions=8)
+    sizes = [r[1] for r in ranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 6_000
+    rows = with_row_index(df, ["k"], "pos", num_partitions=8).collect()
+    assert sorted(r["pos"] for r in rows) == list(range(30_000))
