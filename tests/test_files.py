@@ -273,3 +273,15 @@ def test_csv_read_with_inferred_types(spark, scratch):
     assert df.columns == ["Day", "Coffee Type", "Units Sold"]
     assert dict(df.dtypes)["Units Sold"] == "int"
     assert [r["Coffee Type"] for r in df.collect()] == ["Espresso", "Latte", "Espresso, double"]
+
+
+def test_csv_fields_follow_header_names(spark):
+    files = spark.createDataFrame(
+        [("x.csv", "name,athlete_id,height\r\nAli,1,180\r\nBo,2\r\n"),
+         ("y.csv", "athlete_id,name,height\n3,Cem,170\n")], "path string, content string")
+    cols = [("athlete_id", "bigint"), ("name", "string"), ("height", "double")]
+    typed = typed_records(csv_records(files, columns=[c for c, _ in cols]), cols)
+    got = {(r["path"], r["record_no"]): r for r in typed.collect()}
+    assert (got[("x.csv", 1)]["athlete_id"], got[("x.csv", 1)]["name"]) == (1, "Ali")
+    assert not got[("x.csv", 2)]["accepted"]
+    assert (got[("y.csv", 1)]["athlete_id"], got[("y.csv", 1)]["height"]) == (3, 170.0)
