@@ -153,10 +153,13 @@ def _decode_workbook(path: str, content: bytes, sheet: str, columns):
         header: dict[int, str] | None = None
         wanted = dict(columns)
         rows = []
+        last_row = 0
         for _, elem in ET.iterparse(zf.open(part), events=("end",)):
             if _local(elem.tag) != "row":
                 continue
-            row_no = int(elem.get("r")) if elem.get("r") else (1 if header is None else None)
+            # A row without its number follows the previous row.
+            row_no = int(elem.get("r")) if elem.get("r") else last_row + 1
+            last_row = row_no
             cells = list(_cells(elem, strings))
             elem.clear()
             if header is None:

@@ -285,3 +285,23 @@ def test_csv_fields_follow_header_names(spark):
     assert (got[("x.csv", 1)]["athlete_id"], got[("x.csv", 1)]["name"]) == (1, "Ali")
     assert not got[("x.csv", 2)]["accepted"]
     assert (got[("y.csv", 1)]["athlete_id"], got[("y.csv", 1)]["height"]) == (3, 170.0)
+
+
+def test_workbook_rows_without_numbers_follow_the_previous_row(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml",
+                   '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+                   'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+                   '<sheets><sheet name="results" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="x/worksheet" Target="worksheets/s1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/s1.xml",
+                   '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+                   '<row><c t="inlineStr"><is><t>year</t></is></c></row>'
+                   '<row><c><v>1900</v></c></row><row r="5"><c><v>1904</v></c></row>'
+                   '<row><c><v>1908</v></c></row></sheetData></worksheet>')
+    files = spark.createDataFrame([("n.xlsx", buf.getvalue())], "path string, content binary")
+    rows = load_sheet(files, "results", [("year", "bigint")]).where("status = 'row'").collect()
+    assert sorted((r["row_no"], r["year"]) for r in rows) == [(2, 1900), (5, 1904), (6, 1908)]
