@@ -45,7 +45,7 @@ def map_column(df: DataFrame, name: str, col: str, fn: Callable, return_type="st
 
 def map_rows(df: DataFrame, name: str, columns: Sequence[str], fn: Callable,
              return_type="string", vectorized: bool = False) -> DataFrame:
-    """Add ``fn`` applied to each row, seen as a mapping of the named ``columns``.
+    """Add ``fn`` applied to each row, given as a dict of the named ``columns``.
 
     Only the named columns are sent to Python, so the scan still prunes the
     others. With ``vectorized=True``, ``fn`` gets a pandas DataFrame per batch.
@@ -56,6 +56,8 @@ def map_rows(df: DataFrame, name: str, columns: Sequence[str], fn: Callable,
     def _apply(pdf: pd.DataFrame) -> pd.Series:
         if vectorized:
             return pd.Series(fn(pdf), index=pdf.index)
-        return pdf.apply(fn, axis=1) if len(pdf) else pd.Series([], dtype=object)
+        # Plain dicts cost far less per row than the Series that DataFrame.apply builds.
+        return pd.Series([fn(row) for row in pdf.to_dict("records")], index=pdf.index,
+                         dtype=object)
 
     return with_column(df, name, _apply(F.struct(*[q(c) for c in columns])))
