@@ -20,8 +20,9 @@ from tablekit.llm.tables import read_table, saved
 from tablekit.llm.words import ByteHasher, Words, mix, slices
 from tablekit.operators.sizing import can_broadcast
 
-# 25 bands of 5 bins: two sets of similarity 0.8 miss all bands once in 20,000 times.
-BANDS, BAND_BINS = 25, 5
+# 40 bands of 8 bins: sets of similarity 0.8 miss all bands once in 1,500 times, and sets of 0.4, such
+# as short texts with a common passage, meet in one band once in 40 times.
+BANDS, BAND_BINS = 40, 8
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -70,30 +71,48 @@ def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return table
 
 
+def marks_agree(left: str, right: str, percent: int) -> Column:
+    """Whether two sketches agree on enough bins for sets of similarity ``percent``.
+
+    Two bits of each bin are compared. The count asked for lies 3.5 standard
+    deviations below what such sets have on average: 2 in 10,000 fall short, fewer
+    than miss all bands.
+    """
+    bins, chance = BANDS * BAND_BINS, (percent + (100 - percent) / 4) / 100
+    least = bins * chance - 3.5 * (bins * chance * (1 - chance)) ** 0.5
+    half = bins // 64
+    differ = lambda i: F.col(left)[i].bitwiseXOR(F.col(right)[i])
+    apart = reduce(Column.__add__, (F.bit_count(differ(i).bitwiseOR(differ(i + half))) for i in range(half)))
+    return bins - apart >= least
+
+
 def describe_sets(text: Column, shingle_words: int) -> Column:
-    """Size, fingerprint and band keys of every text's shingle set."""
+    """Size, fingerprint, two bits of each sketch bin, and band keys of every text's shingle set."""
     hasher = ByteHasher()
 
-    @F.arrow_udf("size bigint, sum_print bigint, xor_print bigint, bands array<bigint>")
+    @F.arrow_udf("size bigint, sum_print bigint, xor_print bigint, marks array<bigint>, bands array<bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         chunks = [describe_slice(texts[a:b]) for a, b in slices(texts)]
         return pa.concat_arrays(chunks) if chunks else describe_slice(texts)
 
     def describe_slice(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(hasher.words(texts), shingle_words)
-        table = sketches(sets, BANDS * BAND_BINS).reshape(len(sets), BANDS, BAND_BINS)
+        table = sketches(sets, BANDS * BAND_BINS)
+        planes = np.concatenate([table & np.uint64(1), table >> np.uint64(1) & np.uint64(1)], axis=1)
+        marks = np.packbits(planes.astype(np.uint8), axis=1).view(np.uint64)
+        table = table.reshape(len(sets), BANDS, BAND_BINS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), table.shape[:2])
         for i in range(BAND_BINS):
             keys = mix(keys ^ table[:, :, i])
         mixed = [mix(s) for s in sets]
         longs = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
-        bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
-                                         if len(sets) else np.zeros(1, np.int32), longs(keys.reshape(-1)))
+        lists = lambda x: pa.ListArray.from_arrays(
+            (np.arange(len(sets) + 1) * x.shape[1]).astype(np.int32), longs(x.reshape(-1)))
         return pa.StructArray.from_arrays(
             [pa.array([len(s) for s in sets], pa.int64()),
              longs([m.sum(dtype=np.uint64) for m in mixed]),
-             longs([np.bitwise_xor.reduce(m) for m in mixed]), bands],
-            ["size", "sum_print", "xor_print", "bands"])
+             longs([np.bitwise_xor.reduce(m) for m in mixed]), lists(marks), lists(keys)],
+            ["size", "sum_print", "xor_print", "marks", "bands"])
 
     return describe(text)
 
@@ -165,7 +184,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  .select("id", "s.*"), "sketches")
     prints = ["size", "sum_print", "xor_print"]
     classes = saved(sets.where("size > 0").groupBy(*prints)
-                    .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "classes")
+                    .agg(F.min("id").alias("first_id"), F.first("marks").alias("marks"),
+                         F.first("bands").alias("bands")), "classes")
     members = classes.select(F.col("first_id").alias("id"), "size", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(shared.drop("n"), "bucket"), "buckets")
@@ -175,21 +195,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     starred = (members.where("id != hub").join(hub_sizes, "bucket").where(near("size", "hub_size"))
                .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = verifier.links(starred)
-    links = links.unionByName(verifier.links(_unjoined_pairs(members, links, near)))
+    links = links.unionByName(verifier.links(_unjoined_pairs(members, links, classes, near, percent)))
     joined = connected_components(links)
-    found = (classes.drop("bands").join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
+    found = (classes.drop("bands", "marks").join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select(*prints, F.coalesce("component", "first_id").alias("component")))
     component = F.coalesce("component", "id")
-    return sets.drop("bands").join(found, prints, "left").select(
+    return sets.drop("bands", "marks").join(found, prints, "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
-def _unjoined_pairs(members: DataFrame, links: DataFrame, near) -> DataFrame:
+def _unjoined_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, near, percent: int) -> DataFrame:
     """Pairs in one bucket whose components differ so far.
 
     In each bucket the members outside its largest component meet all others, so
-    members of the largest component are never paired with each other.
+    members of the largest component are never paired with each other. Pairs whose
+    sketches differ too much are left out within the join.
     """
     joined = connected_components(links).withColumnRenamed("node", "id")
     placed = saved(members.join(joined, "id", "left")
@@ -198,12 +219,14 @@ def _unjoined_pairs(members: DataFrame, links: DataFrame, near) -> DataFrame:
     largest = (counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"),
                                             F.count("*").alias("parts"))
                .where("parts > 1").select("bucket", F.col("top.component").alias("main")))
-    placed = placed.join(largest, "bucket")
+    marks = classes.select(F.col("first_id").alias("id"), "marks")
+    placed = saved(placed.join(largest, "bucket").join(marks, "id"), "buckets")
     rest = placed.where("component != main").select(
-        "bucket", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"))
+        "bucket", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"),
+        F.col("marks").alias("marks_a"))
     return (rest.join(placed, "bucket")
             .where((F.col("component") != F.col("component_a")) & near("size", "size_a")
-                   & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id"))))
+                   & marks_agree("marks", "marks_a", percent) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id"))))
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
 
