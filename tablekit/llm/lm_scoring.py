@@ -162,7 +162,8 @@ def log_chances(levels: list[Level], packed: np.ndarray) -> np.ndarray:
         left = left[~hit]
         if not len(left):
             return out
-    out[left] -= np.log10(256 - ruled_out[1, left])
+    # Any byte can follow but the one that marks a beginning.
+    out[left] -= np.log10(255 - ruled_out[1, left])
     return out
 
 
@@ -220,7 +221,9 @@ def _score(shared):
                 marked, ends = _marked(texts[a:b])
                 scores, starts = np.zeros(b - a), np.r_[0, ends[:-1]]
                 for start, packed in _sequences(marked):
-                    chances = log_chances(levels, packed)
+                    # Most sequences occur many times in a piece, and are looked up once.
+                    distinct, place = np.unique(packed, return_inverse=True)
+                    chances = log_chances(levels, distinct)[place]
                     chances[packed & np.uint64(0xFF) == _BEGIN] = 0
                     sums = np.r_[0, np.cumsum(chances)]
                     scores += (sums[np.clip(ends - start, 0, len(packed))]
