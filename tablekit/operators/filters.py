@@ -11,6 +11,7 @@ import operator
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +70,8 @@ def filter_isin(df: DataFrame, col: str, values) -> DataFrame:
     members = [v for v in dict.fromkeys(values) if v is not None]
     if len(members) <= ISIN_LITERAL_LIMIT:
         return df.filter(q(col).isin(members))
-    dtype = df.schema[col].dataType
-    spark = df.sparkSession
-    keys = spark.createDataFrame([(v,) for v in members], f"__tk_key {dtype.simpleString()}")
+    # The list keeps its own type and is compared with the column as an IN filter would compare it.
+    keys = df.sparkSession.createDataFrame(pa.table({"__tk_key": pa.array(members)}))
     if can_broadcast(len(members), keys.schema):
         keys = F.broadcast(keys)
     return df.join(keys, q(col) == F.col("__tk_key"), "left_semi")
@@ -94,7 +94,7 @@ def filter_excluding_chars(df: DataFrame, col: str, chars: str) -> DataFrame:
 _NULL_AWARE = re.compile(
     r"\b(coalesce|nvl|nvl2|ifnull|isnull|isnotnull|nanvl|isnan|case|if|is|"
     r"nullif|equal_null|greatest|least|concat_ws|array|map|struct|named_struct|"
-    r"try_\w+)\b|<=>", re.IGNORECASE)
+    r"zeroifnull|try_\w+)\b|<=>", re.IGNORECASE)
 
 
 def filter_expr(df: DataFrame, condition: str, nan_safe: bool = True) -> DataFrame:

@@ -46,7 +46,7 @@ def shared_root(spark: SparkSession) -> str:
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tablekit-")
-        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+        spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
         raise RuntimeError(
@@ -58,7 +58,7 @@ def shared_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/checkpoints")
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
@@ -77,7 +77,9 @@ def source_tag(path: str) -> str:
     """A short stable tag naming an input location, for per-source state."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    # A path with a scheme names the same place from every working directory.
+    place = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 class small_arrow_batches:

@@ -48,7 +48,9 @@ def _col_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter() if _local(t.tag) == "t")
+    """The text of a cell without its phonetic guide."""
+    return "".join((x.text or "") if _local(x.tag) == "t" else _text_of(x)
+                   for x in elem if _local(x.tag) != "rPh")
 
 
 def _shared_strings(zf: zipfile.ZipFile, target: str | None) -> list[str]:
@@ -110,7 +112,7 @@ def _cells(row_elem, strings: list[str]):
             if v is not None:
                 yield idx, "b", v.strip() in ("1", "true", "TRUE")
         elif v is not None:
-            yield idx, "n", float(v)
+            yield idx, "n", int(v) if re.fullmatch(r"\s*-?\d+\s*", v) else float(v)
 
 
 def _convert(kind: str, value, target: str, date1904: bool):
@@ -136,7 +138,10 @@ def _convert(kind: str, value, target: str, date1904: bool):
         if kind != "n":
             return None
         base = _EPOCH_1904 if date1904 else _EPOCH_1900
-        return base + dt.timedelta(days=int(value // 1))
+        try:
+            return base + dt.timedelta(days=int(value // 1))
+        except (OverflowError, ValueError):
+            return None
     raise ValueError(f"unsupported column type {target}")
 
 
@@ -178,8 +183,7 @@ def _decode_workbook(path: str, content: bytes, sheet: str, columns):
             return
         for row_no, values in rows:
             yield ("row", row_no, values)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, EOFError, OSError, ValueError,
-            IndexError) as exc:
+    except Exception as exc:  # whatever is wrong with a file, the others still load
         yield ("bad", f"unreadable workbook: {type(exc).__name__}: {exc}")
 
 

@@ -45,7 +45,7 @@ def test_csv_write_refuses_existing_folder(spark, scratch):
     with pytest.raises(ValueError):
         write_csv(df, f"{scratch}/out", mode="overwrite")
     header = open(next((f"{scratch}/out/{p}" for p in __import__("os").listdir(f"{scratch}/out")
-                        if p.endswith(".csv")))).readline().strip()
+                        if p.startswith("part-")))).readline().strip()
     assert header == "id,name,city,height"
 
 
