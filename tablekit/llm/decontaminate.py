@@ -25,9 +25,9 @@ from tablekit.llm.words import NON_WORD, ByteHasher, Words, slices
 WINDOW, STEP = 16, 8
 # Words are weighted by how often their column occurs in all documents.
 TERM_COLUMNS = 1 << 18
-TOPICS, SPARE_TOPICS, POWER_STEPS = 128, 16, 2
+TOPICS, SPARE_TOPICS, POWER_STEPS = 256, 16, 2
 # Least cosine of a candidate.
-CANDIDATE_COSINE = 0.5
+CANDIDATE_COSINE = 0.6
 # Share of a passage's words that must occur in order; the lower one holds if the answer is there too.
 COPIED, REWORDED, ANSWERED = 0.75, 0.6, 0.8
 # A shorter passage or answer could occur by chance.
@@ -176,7 +176,8 @@ def search(words: Words, p: Passages) -> list[tuple[int, int, float, float, bool
     likely = np.flatnonzero(known >= CANDIDATE_COSINE ** 2 * energy)
     own = Windows(*p.windows)
     best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-    for some in np.array_split(likely, len(likely) // 1000 + 1):
+    possible: dict[tuple[int, int], bool] = {}
+    for some in np.array_split(likely, len(likely) // 500 + 1):
         if not len(some):
             continue
         part = Windows(*(x[some] for x in windows))
@@ -186,6 +187,12 @@ def search(words: Words, p: Passages) -> list[tuple[int, int, float, float, bool
             a, b = p.bounds[item], p.bounds[item + 1]
             if b - a < LEAST_WORDS or best.get((text, item), (0, 0))[1] >= COPIED:
                 continue
+            # A text that lacks too many of the passage's words can't hold it anywhere.
+            if (text, item) not in possible:
+                whole = words.hashes[words.bounds[text]:words.bounds[text + 1]]
+                possible[text, item] = np.isin(p.hashes[a:b], whole).sum() >= REWORDED * (b - a)
+            if not possible[text, item]:
+                continue
             # Where the passage would lie if the two windows are the same, with some room.
             start, room = part.starts[i] - (own.starts[j] - a), (b - a) // 4 + STEP // 2
             region = words.hashes[max(start - room, words.bounds[text]):min(start + b - a + room, words.bounds[text + 1])]
