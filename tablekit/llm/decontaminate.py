@@ -73,13 +73,20 @@ def term_weights(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return (np.log((totals.sum() + 1) / (totals + 1)) + 0.1).astype(np.float32)
 
 
-def _project(columns: np.ndarray, weights: np.ndarray, windows: Windows, places: np.ndarray,
-             basis: np.ndarray) -> np.ndarray:
-    """TF-IDF windows times ``basis``; words without a row in it add nothing."""
-    at = columns[ranges(windows.starts, windows.sizes)]
-    rows = places[at]
-    values = np.where(rows >= 0, weights[at], 0)[:, None] * basis[rows]
-    return segment_sums(values, np.r_[0, np.cumsum(windows.sizes)])
+def _weighted(basis: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each term's weight times its row of the basis, and a last row of zeros for all other words."""
+    return np.concatenate([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(basis.dtype)
+
+
+def _project(rows: np.ndarray, windows: Windows, weighted: np.ndarray) -> np.ndarray:
+    """TF-IDF windows times a basis; ``rows`` names every word's row of ``weighted``, -1 for none."""
+    total = np.zeros((len(windows.starts), weighted.shape[1]), weighted.dtype)
+    for i in range(WINDOW):
+        inside = i < windows.sizes
+        at = np.full(len(inside), -1)
+        at[inside] = rows[windows.starts[inside] + i]
+        total += weighted[at]
+    return total
 
 
 def latent_basis(passages: DataFrame, weights: np.ndarray, places: np.ndarray, terms: int) -> np.ndarray:
@@ -95,11 +102,11 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, places: np.ndarray, t
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, places, basis = shared.value
-            total = np.zeros(basis.shape)
+            total, weighted = np.zeros(basis.shape), _weighted(basis, weights[places >= 0])
             for batch in batches:
                 words = ByteHasher(NON_WORD).words(batch.column(0))
                 columns, windows = _columns(words), cut(words.bounds)
-                seen = _project(columns, weights, windows, places, basis)
+                seen = _project(places[columns], windows, weighted)
                 at = columns[ranges(windows.starts, windows.sizes)]
                 np.add.at(total, places[at], weights[at][:, None] * np.repeat(seen, windows.sizes, axis=0))
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
@@ -134,8 +141,9 @@ class Passages(NamedTuple):
     windows: tuple
     latent: np.ndarray
     weights: np.ndarray
+    rows: np.ndarray  # the row of ``weighted`` of every word of the passages
     places: np.ndarray
-    basis: np.ndarray
+    weighted: np.ndarray
 
 
 def prepare(passages: DataFrame, weights: np.ndarray) -> tuple[pa.Array, Passages]:
@@ -151,8 +159,8 @@ def prepare(passages: DataFrame, weights: np.ndarray) -> tuple[pa.Array, Passage
     places = np.full(TERM_COLUMNS, -1, np.int32)
     places[terms] = np.arange(len(terms))
     basis = latent_basis(passages, weights, places, len(terms)) if len(terms) else np.zeros((0, 1), np.float32)
-    windows = cut(words.bounds)
-    latent = _project(columns, weights, windows, places, basis) if len(terms) else np.zeros((0, 1))
+    windows, weighted = cut(words.bounds), _weighted(basis, weights[terms])
+    latent = _project(places[columns], windows, weighted).astype(np.float64)
     # The topics keep only part of a passage window; what they keep is scaled so that a copy has a cosine of 1.
     energy = segment_sums(weights[columns[ranges(windows.starts, windows.sizes)]].astype(np.float64) ** 2,
                           np.r_[0, np.cumsum(windows.sizes)])
@@ -162,14 +170,15 @@ def prepare(passages: DataFrame, weights: np.ndarray) -> tuple[pa.Array, Passage
                for a, b in zip(words.bounds[:-1], words.bounds[1:])]
     return table["item_id"].combine_chunks(), Passages(
         words.hashes, words.bounds, np.array(answers, np.int64), tuple(windows), latent.astype(np.float32),
-        weights, places, basis)
+        weights, places[columns], places, weighted)
 
 
 def search(words: Words, p: Passages) -> list[tuple[int, int, float, float, bool]]:
     """Leaks as text number, passage number, cosine, share of words in order, and whether the answer is there."""
     columns, windows = _columns(words), cut(words.bounds)
     energy = p.weights[columns].astype(np.float64) ** 2
-    known = np.where(p.places[columns] >= 0, energy, 0)
+    rows = p.places[columns]
+    known = np.where(rows >= 0, energy, 0)
     known, energy = (x[windows.starts + windows.sizes] - x[windows.starts]
                      for x in (np.r_[0, np.cumsum(known)], np.r_[0, np.cumsum(energy)]))
     # The squared cosine with any passage is at most the share of the window that benchmark words make up.
@@ -177,11 +186,13 @@ def search(words: Words, p: Passages) -> list[tuple[int, int, float, float, bool
     own = Windows(*p.windows)
     best: dict[tuple[int, int], tuple[float, float, bool]] = {}
     possible: dict[tuple[int, int], bool] = {}
+    current, present = -1, np.zeros(0, bool)
     for some in np.array_split(likely, len(likely) // 500 + 1):
         if not len(some):
             continue
         part = Windows(*(x[some] for x in windows))
-        cosines = (_project(columns, p.weights, part, p.places, p.basis) / np.sqrt(energy[some])[:, None]) @ p.latent.T
+        norms = np.sqrt(energy[some]).astype(np.float32)
+        cosines = (_project(rows, part, p.weighted) / norms[:, None]) @ p.latent.T
         for i, j in zip(*np.nonzero(cosines >= CANDIDATE_COSINE)):
             text, item = int(part.owners[i]), int(own.owners[j])
             a, b = p.bounds[item], p.bounds[item + 1]
@@ -189,8 +200,10 @@ def search(words: Words, p: Passages) -> list[tuple[int, int, float, float, bool
                 continue
             # A text that lacks too many of the passage's words can't hold it anywhere.
             if (text, item) not in possible:
-                whole = words.hashes[words.bounds[text]:words.bounds[text + 1]]
-                possible[text, item] = np.isin(p.hashes[a:b], whole).sum() >= REWORDED * (b - a)
+                if text != current:
+                    current, present = text, np.zeros(len(p.weighted), bool)
+                    present[rows[words.bounds[text]:words.bounds[text + 1]]] = True
+                possible[text, item] = present[p.rows[a:b]].sum() >= REWORDED * (b - a)
             if not possible[text, item]:
                 continue
             # Where the passage would lie if the two windows are the same, with some room.
