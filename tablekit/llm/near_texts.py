@@ -23,6 +23,8 @@ from tablekit.operators.sizing import can_broadcast
 # 40 bands of 8 bins: sets of similarity 0.8 miss all bands once in 1,500 times, and sets of 0.4, such
 # as short texts with a common passage, meet in one band once in 40 times.
 BANDS, BAND_BINS = 40, 8
+# Bits kept of every bin to compare two whole sketches.
+MARK_BITS = 4
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -74,20 +76,20 @@ def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
 def marks_agree(left: str, right: str, percent: int) -> Column:
     """Whether two sketches agree on enough bins for sets of similarity ``percent``.
 
-    Two bits of each bin are compared. The count asked for lies 3.5 standard
-    deviations below what such sets have on average: 2 in 10,000 fall short, fewer
-    than miss all bands.
+    A few bits of each bin are compared. The count asked for lies 4.5 standard
+    deviations below what such sets have on average: 3 in a million fall short.
     """
-    bins, chance = BANDS * BAND_BINS, (percent + (100 - percent) / 4) / 100
-    least = bins * chance - 3.5 * (bins * chance * (1 - chance)) ** 0.5
-    half = bins // 64
+    bins, chance = BANDS * BAND_BINS, (percent + (100 - percent) / 2 ** MARK_BITS) / 100
+    least = bins * chance - 4.5 * (bins * chance * (1 - chance)) ** 0.5
+    plane = bins // 64
     differ = lambda i: F.col(left)[i].bitwiseXOR(F.col(right)[i])
-    apart = reduce(Column.__add__, (F.bit_count(differ(i).bitwiseOR(differ(i + half))) for i in range(half)))
+    apart = reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, (
+        differ(i + bit * plane) for bit in range(MARK_BITS)))) for i in range(plane)))
     return bins - apart >= least
 
 
 def describe_sets(text: Column, shingle_words: int) -> Column:
-    """Size, fingerprint, two bits of each sketch bin, and band keys of every text's shingle set."""
+    """Size, fingerprint, a few bits of each sketch bin, and band keys of every text's shingle set."""
     hasher = ByteHasher()
 
     @F.arrow_udf("size bigint, sum_print bigint, xor_print bigint, marks array<bigint>, bands array<bigint>")
@@ -98,7 +100,7 @@ def describe_sets(text: Column, shingle_words: int) -> Column:
     def describe_slice(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(hasher.words(texts), shingle_words)
         table = sketches(sets, BANDS * BAND_BINS)
-        planes = np.concatenate([table & np.uint64(1), table >> np.uint64(1) & np.uint64(1)], axis=1)
+        planes = np.concatenate([table >> np.uint64(bit) & np.uint64(1) for bit in range(MARK_BITS)], axis=1)
         marks = np.packbits(planes.astype(np.uint8), axis=1).view(np.uint64)
         table = table.reshape(len(sets), BANDS, BAND_BINS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), table.shape[:2])
