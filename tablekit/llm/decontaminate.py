@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.labelled import ranges, segment_sums
-from tablekit.llm.tables import read_table
+from tablekit.llm.tables import read_table, saved
 from tablekit.llm.words import NON_WORD, ByteHasher, Words, slices
 
 # Words in a window, and from one window to the next.
@@ -34,6 +34,8 @@ COPIED, REWORDED, ANSWERED = 0.75, 0.6, 0.8
 LEAST_WORDS, LEAST_ANSWER = 8, 4
 # Benchmark passages searched for in one pass over the documents.
 BLOCK = 20_000
+# Tasks that share a block; each returns a product of the size of the basis.
+BLOCK_TASKS = 4
 
 
 class Windows(NamedTuple):
@@ -109,9 +111,10 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, places: np.ndarray, t
                 seen = _project(places[columns], windows, weighted)
                 at = columns[ranges(windows.starts, windows.sizes)]
                 np.add.at(total, places[at], weights[at][:, None] * np.repeat(seen, windows.sizes, axis=0))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+            if total.any():
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-        parts = passages.select("text").mapInArrow(multiply, "part binary").toLocalIterator()
+        parts = passages.select("text").mapInArrow(multiply, "part binary").toLocalIterator(prefetchPartitions=True)
         start, basis = shared.value[2], np.zeros(basis.shape)
         for row in parts:
             basis += np.frombuffer(row["part"]).reshape(basis.shape)
@@ -228,12 +231,12 @@ def find_leaks(text: Column, benchmark: DataFrame, weights: np.ndarray) -> Colum
     spark = benchmark.sparkSession
     kind = benchmark.schema["item_id"].dataType.simpleString()
     form = f"array<struct<item_id:{kind},cosine:double,words_in_order:double,answered:boolean>>"
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    items = saved(benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().coalesce(BLOCK_TASKS), "passages")
     blocks = -(-items.count() // BLOCK)
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        ids, passages = prepare(part, weights)
+        ids, passages = prepare(part.coalesce(BLOCK_TASKS), weights)
         found.append(_search_column(text, spark.sparkContext.broadcast((ids, tuple(passages))), form))
     return F.flatten(F.array(*found)) if found else F.array().cast(form)
 
