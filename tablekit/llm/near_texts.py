@@ -73,19 +73,22 @@ def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return table
 
 
-def marks_agree(left: str, right: str, percent: int) -> Column:
-    """Whether two sketches agree on enough bins for sets of similarity ``percent``.
+def bins_agreeing(left: str, right: str) -> Column:
+    """On how many bins two sketches agree, by the bits kept of each."""
+    plane = BANDS * BAND_BINS // 64
+    differ = lambda i: F.col(left)[i].bitwiseXOR(F.col(right)[i])
+    return BANDS * BAND_BINS - reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, (
+        differ(i + bit * plane) for bit in range(MARK_BITS)))) for i in range(plane)))
+
 
-    A few bits of each bin are compared. The count asked for lies 4.5 standard
-    deviations below what such sets have on average: 3 in a million fall short.
+def least_agreeing(percent: int) -> float:
+    """The count of agreeing bins below which sets aren't of similarity ``percent``.
+
+    It lies 4.5 standard deviations below what such sets have on average: 3 in a
+    million fall short.
     """
     bins, chance = BANDS * BAND_BINS, (percent + (100 - percent) / 2 ** MARK_BITS) / 100
-    least = bins * chance - 4.5 * (bins * chance * (1 - chance)) ** 0.5
-    plane = bins // 64
-    differ = lambda i: F.col(left)[i].bitwiseXOR(F.col(right)[i])
-    apart = reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, (
-        differ(i + bit * plane) for bit in range(MARK_BITS)))) for i in range(plane)))
-    return bins - apart >= least
+    return bins * chance - 4.5 * (bins * chance * (1 - chance)) ** 0.5
 
 
 def describe_sets(text: Column, shingle_words: int) -> Column:
@@ -177,9 +180,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal sets become one class first. In each bucket of a band, all members are
     compared with the one of smallest id, which joins most of a large group at the
-    cost of one comparison each. What then remains in separate components within a
-    bucket is compared in full, so every candidate pair is either verified or
-    already joined.
+    cost of one comparison each. Texts still apart from others in a bucket meet the
+    likeliest text of each other component. What then remains in separate components
+    within a bucket is compared in full, so every candidate pair is either verified
+    or already joined.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sets = saved(rows.select("id", describe_sets(F.col("text"), shingle_words).alias("s"))
@@ -197,7 +201,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     starred = (members.where("id != hub").join(hub_sizes, "bucket").where(near("size", "hub_size"))
                .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = verifier.links(starred)
-    links = links.unionByName(verifier.links(_unjoined_pairs(members, links, classes, near, percent)))
+    for only_likeliest in (True, False):
+        pairs = _unjoined_pairs(members, links, classes, near, percent, only_likeliest)
+        links = links.unionByName(verifier.links(pairs))
     joined = connected_components(links)
     found = (classes.drop("bands", "marks").join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select(*prints, F.coalesce("component", "first_id").alias("component")))
@@ -207,12 +213,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
-def _unjoined_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, near, percent: int) -> DataFrame:
+def _unjoined_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, near, percent: int,
+                    only_likeliest: bool) -> DataFrame:
     """Pairs in one bucket whose components differ so far.
 
     In each bucket the members outside its largest component meet all others, so
     members of the largest component are never paired with each other. Pairs whose
-    sketches differ too much are left out within the join.
+    sketches differ too much are left out within the join. With ``only_likeliest``
+    a text meets one text of each other component, the one of most similar sketch.
     """
     joined = connected_components(links).withColumnRenamed("node", "id")
     placed = saved(members.join(joined, "id", "left")
@@ -226,10 +234,14 @@ def _unjoined_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, ne
     rest = placed.where("component != main").select(
         "bucket", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"),
         F.col("marks").alias("marks_a"))
-    return (rest.join(placed, "bucket")
-            .where((F.col("component") != F.col("component_a")) & near("size", "size_a")
-                   & marks_agree("marks", "marks_a", percent) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id"))))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    agreeing = bins_agreeing("marks", "marks_a")
+    pairs = (rest.join(placed, "bucket")
+             .where((F.col("component") != F.col("component_a")) & near("size", "size_a")
+                    & (agreeing >= least_agreeing(percent))
+                    & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))))
+    if only_likeliest:
+        pairs = pairs.groupBy("a", "component").agg(F.max(F.struct(agreeing.alias("n"), "id")).alias("top")).select("a", "top.id")
+    return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
