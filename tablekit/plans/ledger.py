@@ -6,7 +6,7 @@ copies, so ordering by ``sale_id`` is a total order up to identical rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.columns import (drop_columns, rename_columns, select_columns,
@@ -27,6 +27,7 @@ ESPRESSO = "Espresso"
 ESPRESSO_PRICE = 3.5
 OTHER_PRICE = 4.89
 TRIAL_PRICE = 4.99
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +277,99 @@ SELECT *, (row_number() OVER (ORDER BY sale_id) - 1)::BIGINT AS row_pos FROM cof
 
 SHAPE_SQL = "SELECT count(*)::BIGINT AS rows, 7::BIGINT AS columns FROM coffee_sales"
 
+
+def sales_totals() -> list:
+    """Sales, units and revenue of a group of priced sales; missing units add nothing."""
+    return [F.count("*").alias("sales"), F.coalesce(F.sum("units_sold"), F.lit(0)).alias("units_sold"),
+            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")]
+
+
+def coffee_shop_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, units and revenue per shop and month after corrections, beside the previous month's revenue.
+
+    Repeated ledger rows are one sale. A correction replaces a sale's units even if it
+    clears them. The previous revenue is missing if the shop sold nothing in that month.
+    """
+    sales = ledger(spark, data_dir).dropDuplicates(["sale_id"])
+    fixes = winning_fixes(read_table(spark, data_dir, "coffee_fixes")).select(
+        "sale_id", F.col("units_sold").alias("fixed"), F.lit(True).alias("is_fixed"))
+    units = F.when(F.col("is_fixed"), F.col("fixed")).otherwise(F.col("units_sold"))
+    months = (with_revenue(with_price(sales.join(fixes, "sale_id", "left").withColumn("units_sold", units)))
+              .groupBy("shop_id", F.trunc("sale_date", "month").alias("month")).agg(*sales_totals()))
+    before = Window.partitionBy("shop_id").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    return months.withColumn("previous_revenue", F.when(follows, F.lag("revenue").over(before)))
+
+
+def coffee_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale labels held by several rows of the ledger and its resends, and the columns in which they disagree.
+
+    Values are compared as stored, and two missing values are equal. Exact repeats are
+    merged before rows meet by label.
+    """
+    rows = ledger(spark, data_dir).select(*LEDGER_COLUMNS).unionByName(
+        read_table(spark, data_dir, "coffee_resends").select(*LEDGER_COLUMNS))
+    versions = rows.groupBy(*LEDGER_COLUMNS).agg(F.count("*").alias("n"))
+    others = [c for c in LEDGER_COLUMNS if c != "sale_id"]
+    differs = lambda c: (F.min(c) != F.max(c)) | F.count(c).between(1, F.count("*") - 1)
+    differing = F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in others)))
+    labels = versions.groupBy("sale_id").agg(F.sum("n").alias("copies"), F.count("*").alias("versions"),
+                                             differing.alias("differing"))
+    return labels.where("copies > 1").select(
+        "sale_id", "copies", "versions", (F.col("copies") - F.col("versions")).alias("repeats"),
+        (F.col("versions") > 1).alias("disagree"), "differing")
+
+
+def coffee_units_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per weekday as typed at the till or from paper slips, and how often it fits the date.
+
+    Full names and their first three letters count, in any case and with outer white
+    space. All other text is gathered in one row without a weekday.
+    """
+    columns = ["weekday", "sale_date", "units_sold"]
+    rows = ledger(spark, data_dir).select(*columns).unionByName(
+        read_table(spark, data_dir, "coffee_slips").select(*columns))
+    typed = F.lower(F.regexp_replace("weekday", r"^\s+|\s+\z", ""))
+    named = F.coalesce(*(F.when(typed.isin(day.lower(), day[:3].lower()), F.lit(day)) for day in WEEKDAYS))
+    agrees = F.col("weekday") == F.date_format("sale_date", "EEEE")
+    return (rows.withColumn("weekday", named).groupBy("weekday")
+            .agg(F.count("*").alias("sales"), F.coalesce(F.sum("units_sold"), F.lit(0)).alias("units_sold"),
+                 F.count_if(agrees).alias("agreeing"))
+            .withColumn("agreement", F.when(F.col("weekday").isNotNull(), F.col("agreeing") / F.col("sales"))))
+
+
+_TOTALS_SQL = f"""count(*) AS sales, coalesce(sum(units_sold), 0) AS units_sold,
+       coalesce(sum(units_sold::DOUBLE * CASE WHEN coffee_type = '{ESPRESSO}' THEN {ESPRESSO_PRICE} ELSE {OTHER_PRICE} END), 0) AS revenue"""
+SHOP_DAYS_SQL = f"""
+SELECT shop_id, sale_date, {_TOTALS_SQL}
+FROM (SELECT DISTINCT * FROM coffee_sales) GROUP BY shop_id, sale_date"""
+SHOP_MONTHS_SQL = f"""
+WITH w AS (SELECT sale_id, units_sold AS fixed FROM coffee_fixes
+           QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY submitted_at DESC, fix_id DESC) = 1),
+s AS (SELECT shop_id, date_trunc('month', sale_date)::DATE AS month, coffee_type,
+             CASE WHEN w.sale_id IS NOT NULL THEN fixed ELSE units_sold END AS units_sold
+      FROM (SELECT DISTINCT * FROM coffee_sales) c LEFT JOIN w ON c.sale_id = w.sale_id),
+m AS (SELECT shop_id, month, {_TOTALS_SQL} FROM s GROUP BY shop_id, month)
+SELECT m.*, p.revenue FROM m LEFT JOIN m p ON p.shop_id = m.shop_id AND p.month + INTERVAL 1 MONTH = m.month"""
+_OTHERS = [c for c in LEDGER_COLUMNS if c != "sale_id"]
+DUPLICATES_SQL = f"""
+WITH a AS (SELECT {', '.join(LEDGER_COLUMNS)} FROM coffee_sales
+           UNION ALL SELECT {', '.join(LEDGER_COLUMNS)} FROM coffee_resends),
+g AS (SELECT sale_id, count(*) AS copies, count(DISTINCT a) AS versions,
+             list_filter([{', '.join(f"CASE WHEN count(DISTINCT coalesce({c}::VARCHAR, 'none')) > 1 THEN '{c}' END" for c in _OTHERS)}],
+                         lambda x: x IS NOT NULL) AS differing
+      FROM a GROUP BY sale_id HAVING count(*) > 1)
+SELECT sale_id, copies, versions, copies - versions, versions > 1, differing FROM g"""
+WEEKDAY_UNITS_SQL = f"""
+WITH a AS (SELECT weekday, sale_date, units_sold FROM coffee_sales
+           UNION ALL SELECT weekday, sale_date, units_sold FROM coffee_slips),
+t AS (SELECT lower(regexp_replace(weekday, '^\\s+|\\s+$', '', 'g')) AS typed, sale_date, units_sold FROM a),
+d AS (SELECT unnest({list(WEEKDAYS)}) AS weekday),
+j AS (SELECT d.weekday, units_sold, coalesce(dayname(sale_date) = d.weekday, false) AS agrees
+      FROM t LEFT JOIN d ON typed = lower(d.weekday) OR typed = lower(d.weekday[1:3]))
+SELECT weekday, count(*), coalesce(sum(units_sold), 0), count(*) FILTER (agrees),
+       CASE WHEN weekday IS NOT NULL THEN avg(agrees::INT) END
+FROM j GROUP BY weekday"""
 FIXES_APPLIED_SQL = """
 WITH ranked AS (
   SELECT sale_id, units_sold,

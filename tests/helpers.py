@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["coffee_sales", "coffee_fixes", "bios", "results"]
+TABLES = ["coffee_sales", "coffee_fixes", "coffee_resends", "coffee_slips", "bios", "results"]
 
 
 def _norm(v):

@@ -56,6 +56,13 @@ CASES = [
     (results.results_load, results.RESULTS_SQL),
     (results.results_profile_columns, results.PROFILE_RESULTS_SQL),
     (results.results_describe, results.DESCRIBE_RESULTS_SQL),
+    (results.results_medal_table, results.MEDAL_TABLE_SQL),
+    (results.results_athlete_careers, results.CAREERS_SQL),
+    (results.bios_results_coverage, results.COVERAGE_SQL),
+    (ledger.coffee_shop_months, ledger.SHOP_MONTHS_SQL),
+    (ledger.coffee_duplicate_report, ledger.DUPLICATES_SQL),
+    (ledger.coffee_units_by_weekday, ledger.WEEKDAY_UNITS_SQL),
+    (jobs.coffee_stream_shop_days, ledger.SHOP_DAYS_SQL),
     (jobs.coffee_stream_pricing, ledger.PRICED_LEDGER_SQL),
     (jobs.bios_stream_classify, athletes.CLASSIFY_SQL),
     (jobs.coffee_fixes_stream_apply, ledger.FIXES_APPLIED_SQL),
