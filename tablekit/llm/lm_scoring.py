@@ -2,8 +2,10 @@
 
 The model is a trie of byte contexts. A byte is predicted from the longest context
 in the trie; if it never followed there, the model pays for an escape and tries the
-next shorter context, leaving out the bytes it has ruled out already. Beside it
-stands a plain word-frequency score, to compare with.
+next shorter context, leaving out the bytes it has ruled out already. The trie
+holds every sequence of the training texts: the frequent ones are sent to all tasks,
+the others are looked up by joins. Beside it stands a plain word-frequency score, to
+compare with.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.tables import read_table, saved
@@ -22,10 +24,12 @@ from tablekit.llm.words import ByteHasher, slices, text_bytes
 
 # The longest context, in bytes.
 ORDER = 6
-# A byte sequence is in the trie if it makes up this share of all training bytes, and a word is
-# frequent if it makes up this share of all training words. So there are at most 2**21 sequences
-# of each length, and 2**18 frequent words, whatever the size of the corpus.
-SEQUENCE_SHARE, WORD_SHARE = 2.0 ** -21, 2.0 ** -18
+# A byte sequence is frequent if it makes up this share of all training bytes, and a word if it
+# makes up this share of all training words. So at most 2**24 sequences (of 16 bytes) and 2**18
+# words are sent to all tasks, whatever the size of the corpus. The shares don't change any score.
+SEQUENCE_SHARE, WORD_SHARE = 2.0 ** -24, 2.0 ** -18
+# The trie of at most this many training bytes is sent as a whole.
+SMALL_CORPUS = 1 << 21
 # Bytes that UTF-8 never uses mark where a text begins and ends.
 _BEGIN, _END = 0xFE, 0xFF
 _SEQUENCES, _WORDS, _TEXTS = 0, 1, 2
@@ -170,7 +174,10 @@ def log_chances(levels: list[Level], packed: np.ndarray) -> np.ndarray:
 class Model(NamedTuple):
     """What scoring needs from the training texts."""
 
-    levels: list[Level]
+    levels: list[Level]  # the whole trie of a small corpus, else empty
+    often: np.ndarray  # otherwise the frequent sequences of full length, sorted
+    often_logs: np.ndarray  # and the log10 probability of their last byte
+    sequences: DataFrame  # the whole trie: ``length``, ``key``, ``n``, ``context``, its ``total`` and ``distinct``
     frequent: np.ndarray  # sorted hashes of frequent words
     frequent_counts: np.ndarray
     texts: int
@@ -179,6 +186,11 @@ class Model(NamedTuple):
     counts: DataFrame | None  # all words: ``key``, ``n``
 
 
+def _hit_log(gone: Column | int = 0) -> Column:
+    """The log10 probability of a byte that followed the context, whose bytes ruled out occurred ``gone`` times."""
+    return F.log10((F.col("n") - 0.5) / (F.col("total") - gone))
+
+
 def train(texts: DataFrame) -> Model:
     """Learn from the column ``text`` of all rows; a null text is empty."""
     counts = saved(texts.select("text").mapInArrow(_count, "kind int, key bigint, n bigint")
@@ -195,19 +207,25 @@ def train(texts: DataFrame) -> Model:
         (1 << 8 * (i + 1)) - 1).alias("key")) for i in range(ORDER + 1))))
     sequences = (counts.where(F.col("kind") == _SEQUENCES).select("n", lengths.alias("s"))
                  .groupBy("s.length", "s.key").agg(F.sum("n").alias("n")))
-    sequences = saved(sequences.withColumn("context", F.shiftrightunsigned("key", 8)), "sequences")
-    follows = sequences.groupBy("length", "context").agg(F.sum("n").alias("total"))
-    trie = (sequences.where(F.col("n") >= total(_SEQUENCES) * SEQUENCE_SHARE)
-            .join(follows, ["length", "context"]).select("length", "key", "n", "total").toArrow())
-    return Model(build_levels(trie), keys[order], frequent["n"].to_numpy()[order], total(_TEXTS),
+    follows = Window.partitionBy("length", "context")
+    sequences = saved(sequences.withColumn("context", F.shiftrightunsigned("key", 8))
+                      .withColumns({"total": F.sum("n").over(follows), "distinct": F.count("*").over(follows)}), "sequences")
+    levels, often, often_logs = [], np.empty(0, np.uint64), np.empty(0)
+    if total(_SEQUENCES) <= SMALL_CORPUS:
+        levels = build_levels(sequences.select("length", "key", "n", "total").toArrow())
+    else:
+        found = (sequences.where((F.col("length") == ORDER) & (F.col("n") >= total(_SEQUENCES) * SEQUENCE_SHARE))
+                 .select("key", _hit_log().alias("log")).toArrow().sort_by("key"))
+        often, often_logs = found["key"].to_numpy().view(np.uint64), found["log"].to_numpy()
+    return Model(levels, often, often_logs, sequences, keys[order], frequent["n"].to_numpy()[order], total(_TEXTS),
                  total(_WORDS) + total(_TEXTS), (sums[_WORDS]["keys"] if _WORDS in sums else 0) + (total(_TEXTS) > 0),
                  words)
 
 
 def _score(shared):
-    """Score texts; words that aren't frequent are handed on to be looked up."""
+    """Score texts; words and byte sequences that aren't frequent are handed on to be looked up."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, frequent, frequent_counts = shared.value
+        levels, often, often_logs, frequent, frequent_counts = shared.value
         hasher, row = ByteHasher(), TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = batch["text"]
@@ -220,26 +238,88 @@ def _score(shared):
                 known = np.r_[0, np.cumsum(some)][words.bounds]
                 marked, ends = _marked(texts[a:b])
                 scores, starts = np.zeros(b - a), np.r_[0, ends[:-1]]
+                open_keys, open_places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
                 for start, packed in _sequences(marked):
                     # Most sequences occur many times in a piece, and are looked up once.
                     distinct, place = np.unique(packed, return_inverse=True)
-                    chances = log_chances(levels, distinct)[place]
-                    chances[packed & np.uint64(0xFF) == _BEGIN] = 0
+                    if levels:
+                        chances = log_chances(levels, distinct)
+                    else:
+                        at = _find(often, distinct)
+                        chances = np.r_[often_logs, 0.0][at]
+                        missing = np.flatnonzero(((at < 0) & (distinct & np.uint64(0xFF) != _BEGIN))[place])
+                        open_keys.append(packed[missing])
+                        open_places.append(start + missing)
+                    chances[distinct & np.uint64(0xFF) == _BEGIN] = 0
+                    chances = chances[place]
                     sums = np.r_[0, np.cumsum(chances)]
                     scores += (sums[np.clip(ends - start, 0, len(packed))]
                                - sums[np.clip(starts - start, 0, len(packed))])
                 rare = pa.ListArray.from_arrays((words.bounds - known).astype(np.int32),
                                                 pa.array(words.hashes[~some].view(np.int64)))
+                bounds = np.searchsorted(np.concatenate(open_places), np.r_[0, ends]).astype(np.int32)
+                unsettled = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(open_keys).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"][a:b], pa.array(row + np.arange(b - a)), pa.array(np.diff(words.bounds)),
                      pa.array(np.diff(known)), pa.array(np.diff(np.r_[0, np.cumsum(logs)][words.bounds])),
-                     pa.array(scores), rare],
-                    ["id", "row", "n_words", "n_frequent", "frequent_log", "score", "rare"])
+                     pa.array(scores), rare, unsettled],
+                    ["id", "row", "n_words", "n_frequent", "frequent_log", "score", "rare", "sequences"])
                 row += b - a
 
     return of_batches
 
 
+def _by_length(steps: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on ``length`` and ``key``; the few short keys, which most rows share, are broadcast."""
+    short = F.col("length") < 2
+    return (steps.where(short).join(F.broadcast(table.where(short)), ["length", key], how)
+            .unionByName(steps.where(~short).join(table.where(~short), ["length", key], how)))
+
+
+def unseen_logs(keys: DataFrame, sequences: DataFrame) -> DataFrame:
+    """``key`` and ``log`` of distinct full-length sequences that training never saw.
+
+    The same sums as in ``log_chances``, by joins with the whole trie.
+    """
+    steps = saved(keys.select("key", F.explode(F.array(*(F.struct(
+        F.lit(i).alias("length"), F.col("key").bitwiseAND((1 << 8 * (i + 1)) - 1).alias("sequence"))
+        for i in range(ORDER + 1)))).alias("s")).select("key", "s.*")
+        .withColumn("context", F.shiftrightunsigned("sequence", 8)), "steps")
+    # How often the bytes that followed a context followed the next shorter one.
+    shorter = sequences.select((F.col("length") + 1).alias("length"), F.col("key").alias("shorter"), F.col("n").alias("below"))
+    contexts = saved(
+        sequences.join(steps.select("length", "context").distinct(), ["length", "context"], "left_semi")
+        .withColumn("shorter", F.expr("key & (shiftleft(1L, 8 * length) - 1)"))
+        .join(shorter, ["length", "shorter"], "left").groupBy("length", "context")
+        .agg(F.max("total").alias("total"), F.max("distinct").alias("distinct"), F.sum("below").alias("below")), "contexts")
+    counts = sequences.select("length", F.col("key").alias("sequence"), "n")
+    steps = _by_length(_by_length(steps, contexts, "context", "inner"), counts, "sequence", "left")
+    own = Window.partitionBy("key")
+    longest_first = own.orderBy(F.desc("length"))
+    gone, number = (F.coalesce(F.lag(x).over(longest_first), F.lit(0)) for x in ("below", "distinct"))
+    steps = steps.withColumns({"gone": gone, "number": number, "hit": F.max(F.when(F.col("n").isNotNull(), F.col("length"))).over(own)})
+    whole = F.col("total") - F.col("gone")
+    escape = F.when(whole > 0, F.log10(0.5 * (F.col("distinct") - F.col("number")) / whole)).otherwise(0.0)
+    # A byte that training never saw is any but those seen and the one that marks a beginning.
+    new = F.when(F.col("length") == 0, F.log10(255 - F.col("distinct"))).otherwise(0.0)
+    return (steps.where(F.col("length") >= F.coalesce("hit", F.lit(0))).groupBy("key")
+            .agg(F.sum(F.when(F.col("n").isNotNull(), _hit_log(F.col("gone"))).otherwise(escape - new)).alias("log")))
+
+
+def _sequence_logs(scored: DataFrame, sequences: DataFrame) -> DataFrame:
+    """The summed log10 probabilities (``sequence_log``) of each row's sequences that were left open."""
+    seen = sequences.where(F.col("length") == ORDER).select("key", _hit_log().alias("log"))
+    # One row for all sequences of a text that training saw, and one for each that it didn't.
+    found = saved(scored.select("row", F.explode("sequences").alias("key")).join(seen, "key", "left")
+                  .groupBy("row", F.when(F.col("log").isNull(), F.col("key")).alias("key"))
+                  .agg(F.sum("log").alias("log"), F.count("*").alias("n")), "found")
+    unseen = found.where("key IS NOT NULL").select("row", "key", "n")
+    logs = unseen_logs(unseen.select("key").distinct(), sequences)
+    return (found.where("key IS NULL").select("row", "log")
+            .unionByName(unseen.join(logs, "key").select("row", (F.col("n") * F.col("log")).alias("log")))
+            .groupBy("row").agg(F.sum("log").alias("sequence_log")))
+
+
 def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text as a whole; a null text is empty.
 
@@ -247,25 +327,30 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_c
     training), ``train_tokens``, ``base_score`` (word frequencies with half a count
     added) and ``score`` (the byte model), both as log10 probabilities.
 
-    Frequent words are counted where the text is. Only rare ones are joined with the
-    table of counts, so no key of that join is held by a large share of its rows.
+    Frequent words and byte sequences are scored where the text is. Only rare ones are
+    joined with the tables of counts, so no key of those joins is held by a large share
+    of the rows.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(([tuple(x) for x in model.levels], model.frequent, model.frequent_counts))
+    shared = spark.sparkContext.broadcast(([tuple(x) for x in model.levels], model.often, model.often_logs, model.frequent, model.frequent_counts))
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     scored = saved(source.mapInArrow(_score(shared), f"""id {kind}, row bigint, n_words bigint, n_frequent bigint,
-        frequent_log double, score double, rare array<bigint>"""), "scores")
+        frequent_log double, score double, rare array<bigint>, sequences array<bigint>"""), "scores")
     looked_up = (scored.select("row", F.explode("rare").alias("key")).join(model.counts, "key").groupBy("row")
                  .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_log")))
     n_rare, tokens = F.coalesce("n_rare", F.lit(0)), F.col("n_words") + 1
     unknown = F.col("n_words") - F.col("n_frequent") - n_rare
     base = (F.col("frequent_log") + F.coalesce("rare_log", F.lit(0.0)) + unknown * F.lit(float(np.log10(0.5)))
             + float(np.log10(model.texts + 0.5)) - tokens * float(np.log10(model.tokens + 0.5 * (model.distinct + 1))))
-    return scored.drop("rare").join(looked_up, "row", "left").select(
+    rows, score = scored.drop("rare", "sequences").join(looked_up, "row", "left"), F.col("score")
+    if not model.levels:
+        rows = rows.join(_sequence_logs(scored, model.sequences), "row", "left")
+        score += F.coalesce("sequence_log", F.lit(0.0))
+    return rows.select(
         F.col("id").alias(id_column), tokens.alias("n_tokens"),
         (F.col("n_frequent") + n_rare + int(model.texts > 0)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score"))
 
 
 def may_train() -> Column:

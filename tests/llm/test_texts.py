@@ -80,6 +80,16 @@ def test_word_frequencies_and_chances(spark, odd_docs):
     assert all(r.n_known == 0 and np.isfinite(r.score) for r in empty)
 
 
+def test_scores_use_rare_sequences_too(spark, odd_docs, monkeypatch):
+    docs = odd_docs.unionByName(spark.createDataFrame(
+        [(50, "the dog sat on a mat", "x", 1.0), (51, "zebra \x01 quiz, the cat", "x", 1.0)], odd_docs.schema))
+    scores = lambda: {r.doc_id: r.score for r in lm_scoring.score_texts(docs, lm_scoring.train(odd_docs)).collect()}
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "SEQUENCE_SHARE", 0.01)
+    monkeypatch.setattr(lm_scoring, "SMALL_CORPUS", 0)
+    assert scores() == pytest.approx(whole)
+
+
 def test_leaks_are_found_whole_and_reworded(spark):
     random = np.random.default_rng(2)
     prose = lambda n: " ".join(f"w{x}" for x in random.integers(0, 5000, n))
