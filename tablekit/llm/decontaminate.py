@@ -26,8 +26,8 @@ WINDOW, STEP = 16, 8
 # Words are weighted by how often their column occurs in all documents.
 TERM_COLUMNS = 1 << 18
 TOPICS, SPARE_TOPICS, POWER_STEPS = 256, 16, 2
-# Least cosine of a candidate.
-CANDIDATE_COSINE = 0.6
+# Least cosine of a candidate. A copy that keeps 0.6 of the words, in windows half a step off, has 0.45.
+CANDIDATE_COSINE = 0.4
 # Share of a passage's words that must occur in order; the lower one holds if the answer is there too.
 COPIED, REWORDED, ANSWERED = 0.75, 0.6, 0.8
 # A shorter passage or answer could occur by chance.

@@ -107,6 +107,23 @@ def test_leaks_are_found_whole_and_reworded(spark):
     assert docs.where(F.size(none) > 0).count() == 0
 
 
+def test_copies_with_many_words_changed_are_found_at_every_offset(spark):
+    random = np.random.default_rng(6)
+    prose = lambda n: [f"w{x}" for x in random.integers(0, 5000, n)]
+    passages = [[*prose(33), "end.", *prose(6)] for _ in range(40)]
+    docs = []
+    for i, passage in enumerate(passages):
+        changed = list(passage)
+        for j in random.choice(33, (10, 12, 14, 15, 16)[i % 5], replace=False):
+            changed[j] = "other"
+        docs.append((i, " ".join([*prose(40 + i % 8), *changed, *prose(30)])))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    leaks = decontaminate.find_leaks(F.col("text"), benchmark, decontaminate.term_weights(docs))
+    got = docs.select("doc_id", F.explode(leaks).alias("x")).select("doc_id", "x.item_id").collect()
+    assert {tuple(r) for r in got} == {(i, i) for i in range(40)}
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(spark):
     docs = spark.range(3000).withColumnRenamed("id", "doc_id")
     rows = shards.assign_shards(docs, "doc_id", 7).toPandas()
