@@ -32,8 +32,8 @@ CANDIDATE_COSINE = 0.4
 COPIED, REWORDED, ANSWERED = 0.75, 0.6, 0.8
 # A shorter passage or answer could occur by chance.
 LEAST_WORDS, LEAST_ANSWER = 8, 4
-# Benchmark passages searched for in one pass over the documents.
-BLOCK = 20_000
+# Benchmark passages that share one set of topics; with more, the topics keep too little of each.
+BLOCK = 2_000
 # Tasks that share a block; each returns a product of the size of the basis.
 BLOCK_TASKS = 4
 
