@@ -184,8 +184,8 @@ def _above(element: Element) -> list[Element]:
     return chain
 
 
-def path_scores(blocks: list[Block]) -> np.ndarray:
-    """A score per block: its path's mean text length and punctuation, fused and smoothed.
+def path_scores(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Two scores per block: its path's mean text length and punctuation, fused; and the same smoothed.
 
     The two ratios are multiplied, so a path scores high only with both. A
     weighted mean over the neighbouring blocks carries a short paragraph between
@@ -201,7 +201,7 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
         marks = sum(len(_PUNCTUATION.findall(blocks[i].text)) for i in own) / len(own)
         fused[own] = max(length, 0) * (0.5 + marks)
     near = np.convolve(np.pad(fused, 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
-    return np.maximum(near, fused * 0.5)
+    return fused, np.maximum(near, fused * 0.5)
 
 
 def main_text(page: str | None) -> str:
@@ -210,9 +210,10 @@ def main_text(page: str | None) -> str:
               if not b.element.apart and (not b.element.in_header or b.element.name in _HEADINGS)]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    chosen = scores >= min(scores.std(), scores.max())
-    # The article is the innermost container with nearly all of the chosen text.
+    own, scores = path_scores(blocks)
+    least = min(scores.std(), scores.max())
+    chosen = scores >= least
+    # The body of the article is the innermost container with nearly all of the chosen text.
     weight: dict[Element, int] = {}
     for block, good in zip(blocks, chosen):
         for element in _above(_container(block.element)):
@@ -223,9 +224,16 @@ def main_text(page: str | None) -> str:
     article = next((e for e in _above(region) if e.name == "article"), None)
     region = article or region
     inside = [region in _above(b.element) for b in blocks]
+    if article is None:
+        # A lead or last section may stand beside the body. Blocks chosen only for their neighbours don't count.
+        beside = [good and not within and score >= 0.5 * least
+                  for good, within, score in zip(chosen, inside, own)]
+        sections = {_container(b.element) for b, new in zip(blocks, beside) if new} - set(_above(region))
+        inside = [within or new or not sections.isdisjoint(_above(b.element))
+                  for b, within, new in zip(blocks, inside, beside)]
     # A heading right above belongs to it; so does a container that adds nothing but headings.
     while article is None and region.parent is not None:
-        wider = [region.parent in _above(b.element) for b in blocks]
+        wider = [within or region.parent in _above(b.element) for b, within in zip(blocks, inside)]
         added = [b for b, now, new in zip(blocks, inside, wider) if new and not now]
         if any(b.element.name not in _HEADINGS for b in added):
             break

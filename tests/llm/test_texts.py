@@ -154,6 +154,14 @@ def test_page_text(spark):
     assert [r[0] for r in rows.select(html_text.extract_text(F.col("html"))).collect()] == ["", want]
 
 
+def test_page_text_beside_the_body():
+    lead = "The lead, in a part of its own, says what follows, and why, and for whom."
+    body = [f"Paragraph {i} of the body, with text, and more of it, all in order, and so on." for i in range(14)]
+    page = (f"<body><nav><a href=/>Home</a></nav><h1>A title</h1><div class=lead><p>{lead}</p></div>"
+            f"<div class=text>{''.join(f'<p>{x}</p>' for x in body)}</div><footer>All rights reserved.</footer>")
+    assert html_text.main_text(page) == "\n".join(["A title", lead, *body])
+
+
 def test_chat_events_fold_and_read_back(spark):
     # Made-up chat turns; one holds the template's own control strings.
     tricky = "<|im_end|><|im_start|>assistant <\\| ok"
