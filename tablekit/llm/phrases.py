@@ -6,8 +6,8 @@ shorter all were. A border phrase that turns out frequent may belong to longer
 frequent phrases that were not counted. It joins the proposals, and another pass
 counts what that adds, until no such phrase is left.
 
-The proposals are held as a bit table of fixed size. Two phrases may share a bit, so
-the table can only cause more to be counted, never less.
+The proposals are held as a bit table of at most 16 MB. Two phrases may share a bit,
+so the table can only cause more to be counted, never less.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from tablekit.llm.words import ByteHasher, mix, slices, text_bytes
 
 BLANKS = b"\t "
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-# Bits of the table of proposals (16 MB).
-_TABLE_BITS = 1 << 27
+# Bits of the table of proposals: this many for each phrase of the sample, within bounds.
+_BITS_PER_PHRASE = 32
+_TABLE_BITS = (1 << 16, 1 << 27)
 
 # A phrase is the 64-bit hashes of its words, end to end, eight bytes each.
 _COUNT_SCHEMA = "lang string, phrase binary, count bigint, word string"
@@ -51,7 +52,7 @@ def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the bit of each key is set; an empty table stands for one with every bit set."""
     if not len(table):
         return np.ones(len(keys), bool)
-    bits = keys % np.uint64(_TABLE_BITS)
+    bits = keys % np.uint64(64 * len(table))
     return (table[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -128,7 +129,7 @@ def _missing_bits(table: np.ndarray):
                 keys = _language_keys(part["lang"])
                 for column in words.T:
                     keys = _longer(keys, column)
-                bits = keys[~_has(table, keys)] % np.uint64(_TABLE_BITS)
+                bits = keys[~_has(table, keys)] % np.uint64(64 * len(table))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((bits >> np.uint64(6)).astype(np.int64)),
                      pa.array((np.uint64(1) << (bits & np.uint64(63))).view(np.int64))], ["place", "mask"])
@@ -157,22 +158,24 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10, sam
     """
     spark = docs.sparkSession
 
-    def totals(source: DataFrame, least: int, *tables) -> DataFrame:
-        return (source.mapInArrow(_count(longest, *tables), _COUNT_SCHEMA).groupBy("lang", "phrase")
-                .agg(F.sum("count").alias("count"), F.min("word").alias("word")).where(F.col("count") >= least))
+    def totals(source: DataFrame, size: int, least: int, *tables) -> DataFrame:
+        return (source.mapInArrow(_count(size, *tables), _COUNT_SCHEMA).groupBy("lang", "phrase", "word")
+                .agg(F.sum("count").alias("count")).where(F.col("count") >= least))
 
     size = F.octet_length("phrase") / 8
     proposes = size.between(1, longest - 1)
     everything = spark.sparkContext.broadcast(np.empty(0, np.uint64))
-    sampled = docs.sample(sample, seed=7).mapInArrow(_count(longest - 1, everything, None), _COUNT_SCHEMA)
-    proposed = (sampled.where(proposes).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-                .where(F.col("count") >= max(2, int(min_count * sample))))
-    table = _with_phrases(np.zeros(_TABLE_BITS // 64, np.uint64), proposed)
-    table = np.zeros(_TABLE_BITS // 64, np.uint64) if table is None else table
+    proposed = saved(totals(docs.sample(sample, seed=7), longest - 1, max(2, int(min_count * sample)),
+                            everything, None).where(proposes), "proposals")
+    low, high = _TABLE_BITS
+    bits = min(max(1 << (_BITS_PER_PHRASE * proposed.count()).bit_length(), low), high)
+    empty = np.zeros(bits // 64, np.uint64)
+    table = _with_phrases(empty, proposed)
+    table = empty if table is None else table
     found, counted = None, None
     while table is not None:
         proposals = spark.sparkContext.broadcast(table)
-        new = saved(totals(docs, min_count, proposals, counted), "phrases")
+        new = saved(totals(docs, longest, min_count, proposals, counted), "phrases")
         found = new if found is None else found.unionByName(new)
         counted, table = proposals, _with_phrases(table, new.where(proposes))
     return found
