@@ -23,8 +23,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     return docs.join(F.broadcast(chosen), "doc_id")
 
 
-def fit_in_task(sample: DataFrame, train: Callable[[pa.Table], tuple]) -> tuple:
-    """Run ``train`` on the whole (bounded) sample in one task; return its model as a plain tuple."""
+def fit_in_task(sample: DataFrame, train: Callable[[pa.Table], tuple]) -> tuple | None:
+    """Run ``train`` on the whole (bounded) sample in one task; return its model as a plain tuple.
+
+    An empty sample gives None.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if held:
@@ -33,9 +36,7 @@ def fit_in_task(sample: DataFrame, train: Callable[[pa.Table], tuple]) -> tuple:
 
     # Sorted, so that a rerun sees the rows in the same order and makes the same model.
     found = sample.repartition(1).sortWithinPartitions("doc_id").drop("doc_id").mapInArrow(run, "model binary").first()
-    if found is None:
-        raise ValueError("no labelled documents to learn from")
-    return pickle.loads(found["model"])
+    return pickle.loads(found["model"]) if found else None
 
 
 def batches_of(rows: int, size: int, epochs: int, seed: int = 7) -> Iterator[np.ndarray]:

@@ -54,46 +54,54 @@ def _sequences(marked: np.ndarray, piece: int = 1 << 20) -> Iterator[tuple[int,
         yield start, packed
 
 
+# Keys a task counts before it hands the counts on; Spark adds them up.
+_HELD_KEYS = 3_000_000
+
+
 class _Tally:
-    """Counts of 64-bit keys, kept small by merging as they come in."""
+    """Counts of 64-bit keys of one kind, handed on in parts of bounded size."""
 
-    def __init__(self):
+    def __init__(self, kind: int):
+        self.kind = kind
         self.held: list[tuple[np.ndarray, np.ndarray]] = []
         self.waiting = 0
 
     def add(self, keys: np.ndarray) -> None:
         self.held.append(np.unique(keys, return_counts=True))
         self.waiting += len(self.held[-1][0])
-        if self.waiting > 4 * len(self.held[0][0]) + 1_000_000:
-            self.merge()
 
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+    def take(self) -> Iterator[pa.RecordBatch]:
+        """The counts so far, after which the tally starts afresh."""
         if not self.held:
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
+            return
         keys, place = np.unique(np.concatenate([k for k, _ in self.held]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([c for _, c in self.held]), len(keys)).astype(np.int64)
-        self.held, self.waiting = [(keys, counts)], 0
-        return keys, counts
+        self.held, self.waiting = [], 0
+        for a in range(0, len(keys), 100_000):
+            part = keys[a:a + 100_000]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(part), self.kind, np.int32)), pa.array(part.view(np.int64)),
+                 pa.array(counts[a:a + 100_000])], ["kind", "key", "n"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies, texts = {_SEQUENCES: _Tally(), _WORDS: _Tally()}, 0
+    sequences, words, texts = _Tally(_SEQUENCES), _Tally(_WORDS), 0
     hasher = ByteHasher()
     for batch in batches:
         column = batch.column(0)
         texts += len(column)
         for a, b in slices(column, 1 << 20):
-            tallies[_WORDS].add(hasher.words(column[a:b]).hashes)
+            words.add(hasher.words(column[a:b]).hashes)
             for _, packed in _sequences(_marked(column[a:b])[0]):
-                tallies[_SEQUENCES].add(packed[packed & np.uint64(0xFF) != _BEGIN])
-    found = [(kind, *tally.merge()) for kind, tally in tallies.items()]
-    found.append((_TEXTS, np.zeros(1, np.uint64), np.array([texts])))
-    for kind, keys, counts in found:
-        for a in range(0, len(keys), 100_000):
-            part = keys[a:a + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), kind, np.int32)), pa.array(part.view(np.int64)),
-                 pa.array(counts[a:a + 100_000])], ["kind", "key", "n"])
+                sequences.add(packed[packed & np.uint64(0xFF) != _BEGIN])
+                if sequences.waiting > _HELD_KEYS:
+                    yield from sequences.take()
+            if words.waiting > _HELD_KEYS:
+                yield from words.take()
+    yield from sequences.take()
+    yield from words.take()
+    yield pa.RecordBatch.from_arrays([pa.array([_TEXTS], pa.int32()), pa.array([0], pa.int64()),
+                                      pa.array([texts], pa.int64())], ["kind", "key", "n"])
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

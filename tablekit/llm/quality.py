@@ -137,11 +137,17 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, learn: Column, metadata:
         max_rows: int = MAX_LABELLED) -> QualityModel:
     """Learn from up to ``max_rows`` documents whose ``doc_id`` meets the condition ``learn``.
 
-    ``metadata`` names numeric columns of ``docs`` to use beside the text.
+    ``metadata`` names numeric columns of ``docs`` to use beside the text. Without a
+    labelled document every text scores 0.5.
     """
     columns = [F.col(c).alias(f"metadata_{i}") for i, c in enumerate(metadata)]
     sample = labelled_sample(docs.select("doc_id", "text", *columns), labels, label, learn, max_rows)
-    return QualityModel(*fit_in_task(sample, train))
+    found = fit_in_task(sample, train)
+    if found is None:
+        statistics = features(pa.array([""]), [np.zeros(1)] * len(metadata)).dense.shape[1]
+        weights = np.zeros((WORD_FEATURES + statistics, 1 + FACTORS), np.float32)
+        return QualityModel(weights, 0.0, np.zeros(statistics), np.ones(statistics))
+    return QualityModel(*found)
 
 
 def score(text: Column, metadata: list[Column], spark: SparkSession, model: QualityModel) -> Column:

@@ -120,9 +120,13 @@ def train(sample: pa.Table, epochs: int = 12, rate: float = 0.3) -> ToxicityMode
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, learn: Column, max_rows: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn from up to ``max_rows`` documents whose ``doc_id`` meets the condition ``learn``."""
+    """Learn from up to ``max_rows`` documents whose ``doc_id`` meets the condition ``learn``.
+
+    Without a labelled document no text is toxic: all score 0.
+    """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, label, learn, max_rows)
-    return ToxicityModel(*fit_in_task(sample, train))
+    found = fit_in_task(sample, train)
+    return ToxicityModel(*found) if found else ToxicityModel(np.zeros(1, np.uint64), np.zeros(2, np.float32), -np.inf)
 
 
 def score(text: Column, spark: SparkSession, model: ToxicityModel, offending: float = 0.3) -> Column:

@@ -85,3 +85,13 @@ def test_pairwise_sums_equal_all_pairs():
     x, w = np.r_[value, dense[0]], weights[[5, 9, 11, -3, -2, -1]]
     pairs = sum(x[i] * x[j] * (w[i, 1:] @ w[j, 1:]) for i in range(6) for j in range(i))
     assert got[0] == pytest.approx(0.5 + x @ w[:, 0] + pairs)
+
+
+def test_without_labels_documents_are_neither_toxic_nor_poor(spark, labelled):
+    docs, labels = labelled
+    few = docs.where("doc_id > 690")
+    harmless = toxicity.fit(few, labels.limit(0), "toxic", F.lit(True))
+    unknown = quality.fit(few, labels.limit(0), "quality", F.lit(True), ("n_chars",))
+    rows = few.select(toxicity.score(F.col("text"), spark, harmless)["score"].alias("toxic"),
+                      quality.score(F.col("text"), [F.col("n_chars")], spark, unknown).alias("good")).collect()
+    assert len(rows) == 12 and all(r.toxic < 1e-12 and r.good == 0.5 for r in rows)

@@ -87,6 +87,7 @@ def test_scores_use_rare_sequences_too(spark, odd_docs, monkeypatch):
     whole = scores()
     monkeypatch.setattr(lm_scoring, "SEQUENCE_SHARE", 0.01)
     monkeypatch.setattr(lm_scoring, "SMALL_CORPUS", 0)
+    monkeypatch.setattr(lm_scoring, "_HELD_KEYS", 50)
     assert scores() == pytest.approx(whole)
 
 
