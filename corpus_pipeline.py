@@ -42,10 +42,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every document, and the text they decode to."""
+    """Set ``token_ids`` to the ids of every text and ``decoded`` to the text they decode to.
+
+    A null or empty text has no ids. Columns that already have these names are replaced.
+    """
     vocabulary = bpe.read_vocabulary()
-    ids = docs.select("*", bpe.encode(F.col("text"), spark, vocabulary).alias("token_ids"))
-    return ids.select("*", bpe.decode(F.col("token_ids"), spark, vocabulary).alias("decoded"))
+    ids = docs.withColumn("token_ids", bpe.encode(F.col("text"), spark, vocabulary))
+    return ids.withColumn("decoded", bpe.decode(F.col("token_ids"), spark, vocabulary))
 
 
 STAGES = [
