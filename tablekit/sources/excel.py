@@ -121,13 +121,18 @@ def _convert(kind: str, value, target: str, date1904: bool):
             return str(int(value)) if value.is_integer() else repr(value)
         return str(value) if kind == "b" else value
     if target == "bigint":
-        if kind == "n":
-            return int(value) if value.is_integer() else None
-        if kind == "s" and re.fullmatch(r"\s*[+-]?\d+\s*", value):
-            return int(value)
-        return None
+        whole = None
+        if kind == "n" and value.is_integer():
+            whole = int(value)
+        elif kind == "s" and re.fullmatch(r"\s*[+-]?\d{1,40}\s*", value):
+            whole = int(value)
+        # A number beyond 64 bits is no valid value of the column; the rest of the row stays.
+        return whole if whole is not None and -2**63 <= whole < 2**63 else None
     if target == "double":
-        return float(value) if kind == "n" else None
+        try:
+            return float(value) if kind == "n" else None
+        except OverflowError:
+            return None
     if target == "boolean":
         if kind == "b":
             return value

@@ -203,6 +203,17 @@ def test_workbooks_pick_sheet_by_name(spark):
     assert rows[("w2.xlsx", 2)]["event"] == "Pursuit, Men"
 
 
+def test_a_number_beyond_64_bits_is_missing_and_other_workbooks_load(spark):
+    large = ("results", [HEADER, (2, [("A", 10**30), ("B", "Pursuit, Men"), ("E", 4)]), (3, [("E", str(-10**25))])])
+    plain = ("results", [HEADER, (2, [("A", 2004), ("E", 2**63 - 1)])])
+    df = spark.createDataFrame([("large.xlsx", _workbook([large])), ("plain.xlsx", _workbook([plain]))],
+                               "path string, content binary")
+    out = load_sheet(df, "results", [("year", "bigint"), ("event", "string"), ("place", "bigint")])
+    assert sorted((r.path, r.row_no, r.year, r.event, r.place) for r in out.where("status = 'row'").collect()) == [
+        ("large.xlsx", 2, None, "Pursuit, Men", 4), ("large.xlsx", 3, None, None, None),
+        ("plain.xlsx", 2, 2004, None, 2**63 - 1)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_workbook_ingest_counts_sheet_rows(spark, data_root, folder):
     sf001 = f"{data_root}/{folder}"
