@@ -12,9 +12,12 @@ commits it, so a lost executor or a repeated task leaves neither gaps nor copies
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +35,8 @@ from tablekit.session import work_dir
 LEVEL_BITS = (12, 4, 16)
 # Bits of a continuation bitmap that share one entry of its directory of counts.
 _RANK_BITS = 512
+# Stretches of text whose ids a task remembers before it starts afresh.
+_REMEMBERED = 400_000
 _HEADER = "<4sIQ"  # mark, number of levels, number of ids
 _LEVEL = "<IQ"  # bits of a chunk, number of chunks
 _MARK = b"DAC1"
@@ -115,15 +120,44 @@ def _bits(data: np.ndarray, start: int, stop: int) -> np.ndarray:
     return np.unpackbits(data[first:-(-stop // 8)], bitorder="little")[start - first * 8:stop - first * 8]
 
 
-def _segments(vocabulary: str, end_id: int, segment_ids: int):
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Encoder:
+    """The library's ids of whole texts, asking it once for each stretch of text that repeats.
+
+    Byte-level vocabularies never join a character with a space after it, so texts
+    are cut there. With other vocabularies a text is one stretch.
+    """
+
+    def __init__(self, vocabulary: str):
         # Spark's tasks are the parallel units; the library's own threads would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self.library = Tokenizer.from_str(vocabulary)
+        self.library.no_truncation()
+        self.library.no_padding()
+        spec = json.loads(vocabulary)
+        splits = spec["pre_tokenizer"] or {}
+        spaced = (spec["normalizer"] is None and splits.get("type") == "ByteLevel"
+                  and not splits["add_prefix_space"] and splits.get("use_regex", True)
+                  and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]))
+        self.cut = re.compile(r"(?<=\S)(?= \S)").split if spaced else lambda text: [text]
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as 32-bit integers."""
+        parts = [self.cut(t) for t in texts]
+        wanted = {p for text in parts for p in text}
+        if len(self.known) + len(wanted) > _REMEMBERED:
+            self.known.clear()
+        new = [p for p in wanted if p not in self.known]
+        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = array("I", found.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, text)) for text in parts]
+
+
+def _segments(vocabulary: str, end_id: int, segment_ids: int):
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = _Encoder(vocabulary), np.uint32(end_id).tobytes()
         part, segment, start = TaskContext.get().partitionId(), 0, 0
         docs, ids, size = [], [], 0
 
@@ -135,10 +169,9 @@ def _segments(vocabulary: str, end_id: int, segment_ids: int):
         for batch in batches:
             for a, b in slices(batch["text"], 1 << 20):
                 texts = [t or "" for t in batch["text"][a:b].to_pylist()]
-                for doc, found in zip(batch["doc_id"][a:b].to_pylist(),
-                                      tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                for doc, found in zip(batch["doc_id"][a:b].to_pylist(), encoder.encode(texts)):
                     docs.append(doc)
-                    ids.append(np.array([*found.ids, end_id], np.uint32))
+                    ids.append(np.frombuffer(found + end, np.uint32))
                     size += len(ids[-1])
                     if size >= segment_ids:
                         yield flush()
