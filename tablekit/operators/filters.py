@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.missing import is_float_type
-from tablekit.functions.text import has_none_of
+from tablekit.functions.text import contains_any, has_none_of
 from tablekit.operators.columns import q
 from tablekit.operators.sizing import can_broadcast
 
@@ -78,10 +78,15 @@ def filter_isin(df: DataFrame, col: str, values) -> DataFrame:
 
 
 def filter_contains(df: DataFrame, col: str, pattern: str, regex: bool = True) -> DataFrame:
-    """Rows whose text matches ``pattern`` anywhere (Java regex) or holds it literally."""
+    """Rows whose text matches ``pattern`` anywhere (Java regex) or holds it literally.
+
+    Plain alternatives such as ``Anna|Maria`` are tested as texts, which Parquet
+    readers can check themselves.
+    """
     c = q(col)
-    cond = c.rlike(pattern) if regex else c.contains(pattern)
-    return df.filter(c.isNotNull() & cond)
+    if not regex or re.fullmatch(r"[\w ]+(\|[\w ]+)*", pattern):
+        return df.filter(contains_any(c, pattern.split("|") if regex else [pattern]))
+    return df.filter(c.isNotNull() & c.rlike(pattern))
 
 
 def filter_excluding_chars(df: DataFrame, col: str, chars: str) -> DataFrame:

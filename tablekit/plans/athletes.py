@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import date_text_blank, parse_date_text
 from tablekit.functions.text import contains_any, first_token, has_none_of
 from tablekit.operators.apply import map_column, map_rows
 from tablekit.operators.classify import band, rule_label
-from tablekit.operators.columns import parse_datetime, with_column
-from tablekit.operators.filters import compare, filter_all, filter_expr, filter_isin
+from tablekit.operators.columns import extract_year, parse_datetime, split_token, with_column
+from tablekit.operators.filters import compare, filter_all, filter_contains, filter_expr, filter_isin
 from tablekit.operators.profile import count_non_null, describe, profile_columns, shape
 from tablekit.plans.sql_text import describe_sql, profile_sql
 from tablekit.session import source_tag, work_dir
@@ -60,8 +60,23 @@ def born_year(col: Column) -> Column:
 
 def bios_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every athlete's first name: the name text before its first space."""
-    df = bios(spark, data_dir)
-    return df.select("athlete_id", "name", first_token(F.col("name")).alias("first_name"))
+    return split_token(bios(spark, data_dir), "first_name", "name").select("athlete_id", "name", "first_name")
+
+
+def bios_common_first_names(spark: SparkSession, data_dir: str, names: int = 10) -> DataFrame:
+    """The most common first names of every birth country, with their share of its athletes.
+
+    Athletes are counted before names are ranked, and each task ranks its own counts
+    first, so a large country doesn't gather in one task.
+    """
+    people = (split_token(bios(spark, data_dir), "first_name", "name").where("first_name <> ''")
+              .select("athlete_id", "born_country", "first_name").distinct())
+    counts = people.groupBy("born_country", "first_name").agg(F.count("*").alias("athletes"))
+    order = Window.partitionBy("born_country").orderBy(F.desc("athletes"), "first_name")
+    top = counts.withColumn("place", F.row_number().over(order).cast("bigint")).where(F.col("place") <= names)
+    totals = people.groupBy(F.col("born_country").alias("country")).agg(F.count("*").alias("counted"))
+    return top.join(totals, F.col("born_country").eqNullSafe(F.col("country"))).select(
+        "born_country", "place", "first_name", "athletes", (F.col("athletes") / F.col("counted")).alias("share"))
 
 
 def _birth_datetime(df: DataFrame) -> DataFrame:
@@ -100,8 +115,8 @@ def bios_birth_datetime_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bios_born_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every athlete's birth year from the birth-date text."""
-    df = bios(spark, data_dir)
-    return df.select("athlete_id", "name", born_year(F.col("born_date")).alias("born_year"))
+    return extract_year(_birth_datetime(bios(spark, data_dir)), "born_year", "birt_datetime").select(
+        "athlete_id", "name", "born_year")
 
 
 def bios_height_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +186,7 @@ def bios_tall_heavy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bios_name_mohammad_jesus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Athletes whose name contains 'Mohammad' or 'Jesus'."""
-    df = bios(spark, data_dir)
-    return df.filter(contains_any(F.col("name"), ["Mohammad", "Jesus"]))
+    return filter_contains(bios(spark, data_dir), "name", "Mohammad|Jesus")
 
 
 def bios_names_no_vowels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +331,15 @@ DATE_SQL = (f"CASE WHEN regexp_matches({_TRIMMED_SQL}, '^[0-9]{{4}}(-[0-9]{{2}}(
             f"WHEN 7 THEN {_TRIMMED_SQL} || '-01' ELSE {_TRIMMED_SQL} END, '%Y-%m-%d') END")
 
 FIRST_NAME_SQL = "SELECT athlete_id, name, split_part(name, ' ', 1) AS first_name FROM bios"
+COMMON_FIRST_NAMES_SQL = """
+WITH people AS (
+    SELECT DISTINCT athlete_id, born_country, split_part(name, ' ', 1) AS first_name FROM bios
+    WHERE split_part(name, ' ', 1) <> ''),
+counts AS (SELECT born_country, first_name, count(*) AS athletes FROM people GROUP BY ALL)
+SELECT born_country, row_number() OVER (PARTITION BY born_country ORDER BY athletes DESC, first_name) AS place,
+       first_name, athletes, athletes / sum(athletes) OVER (PARTITION BY born_country) AS share
+FROM counts QUALIFY place <= 10
+"""
 TALLER_220_SQL = f"SELECT athlete_id, name, weight_kg FROM bios WHERE height_cm > 220 AND {_ok('height_cm')}"
 TALL_HEAVY_SQL = (f"SELECT * FROM bios WHERE height_cm > 215 AND {_ok('height_cm')} "
                   f"AND weight_kg > 130 AND {_ok('weight_kg')}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.columns import (drop_columns, rename_columns, select_columns,
+from tablekit.operators.columns import (drop_columns, rename_columns, select_columns, select_positions,
                                         with_conditional, with_constant, with_product)
 from tablekit.operators.ordering import head, sample_n, sort_rows
 from tablekit.operators.positions import with_row_index
@@ -116,8 +116,7 @@ def coffee_type_from_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def coffee_rows_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions 5 to 11 by label order, with the columns at ordinals 0 and 2."""
     df = ledger(spark, data_dir)
-    cols = [df.columns[0], df.columns[2]]
-    return rows_by_position(df, ["sale_id"], 5, 12, columns=cols)
+    return rows_by_position(df, ["sale_id"], 5, 12, columns=select_positions(df, [0, 2]).columns)
 
 
 def coffee_set_units_cell(spark: SparkSession, data_dir: str) -> DataFrame:

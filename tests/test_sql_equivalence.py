@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablekit.plans import athletes, ledger, results
+from tablekit.plans import athletes, bookkeeping, ledger, results
 from tablekit.streaming import jobs
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -66,6 +66,10 @@ CASES = [
     (jobs.coffee_stream_pricing, ledger.PRICED_LEDGER_SQL),
     (jobs.bios_stream_classify, athletes.CLASSIFY_SQL),
     (jobs.coffee_fixes_stream_apply, ledger.FIXES_APPLIED_SQL),
+    (bookkeeping.coffee_ledger_build, bookkeeping.BUILT_LEDGER_SQL),
+    (bookkeeping.coffee_fix_audit, bookkeeping.FIX_AUDIT_SQL),
+    (bookkeeping.coffee_open_backlog, bookkeeping.OPEN_BACKLOG_SQL),
+    (athletes.bios_common_first_names, athletes.COMMON_FIRST_NAMES_SQL),
 ]
 
 
