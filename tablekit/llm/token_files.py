@@ -35,7 +35,9 @@ from tablekit.session import work_dir
 LEVEL_BITS = (12, 4, 16)
 # Bits of a continuation bitmap that share one entry of its directory of counts.
 _RANK_BITS = 512
-# Stretches of text whose ids a task remembers before it starts afresh.
+# Where a byte-level vocabulary never joins characters: before a single space between words.
+_CUT = re.compile(r"(?<=\S)(?= \S)")
+# Words whose ids a task remembers before it starts afresh.
 _REMEMBERED = 400_000
 _HEADER = "<4sIQ"  # mark, number of levels, number of ids
 _LEVEL = "<IQ"  # bits of a chunk, number of chunks
@@ -121,10 +123,10 @@ def _bits(data: np.ndarray, start: int, stop: int) -> np.ndarray:
 
 
 class _Encoder:
-    """The library's ids of whole texts, asking it once for each stretch of text that repeats.
+    """The library's ids of whole texts, asking it once for each word that repeats.
 
     Byte-level vocabularies never join a character with a space after it, so texts
-    are cut there. With other vocabularies a text is one stretch.
+    are cut there. With other vocabularies whole texts go to the library.
     """
 
     def __init__(self, vocabulary: str):
@@ -137,22 +139,51 @@ class _Encoder:
         self.library.no_padding()
         spec = json.loads(vocabulary)
         splits = spec["pre_tokenizer"] or {}
-        spaced = (spec["normalizer"] is None and splits.get("type") == "ByteLevel"
+        self.spaced = (spec["normalizer"] is None and splits.get("type") == "ByteLevel"
                   and not splits["add_prefix_space"] and splits.get("use_regex", True)
                   and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]))
-        self.cut = re.compile(r"(?<=\S)(?= \S)").split if spaced else lambda text: [text]
+        # Every symbol of a byte-level vocabulary stands for one byte.
+        sizes = {i: len(s) for s, i in spec["model"]["vocab"].items()}
+        sizes |= {t["id"]: len(t["content"].encode()) for t in spec["added_tokens"]}
+        self.id_bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as 32-bit integers."""
-        parts = [self.cut(t) for t in texts]
-        wanted = {p for text in parts for p in text}
-        if len(self.known) + len(wanted) > _REMEMBERED:
+        if not self.spaced:
+            return self._whole(texts)
+        parts = [t.split(" ") for t in texts]
+        new = {p for text in parts for p in text[1:]}
+        if len(self.known) + len(new) > _REMEMBERED:
             self.known.clear()
-        new = [p for p in wanted if p not in self.known]
-        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, text)) for text in parts]
+        new.difference_update(self.known)
+        # White space beside a space belongs to the same token, so no text is cut there.
+        unfit = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
+        self._learn([p for p in new if p not in unfit])
+        cuts = [_CUT.split(t) if words[0][-1:].isspace() or unfit and not unfit.isdisjoint(words[1:]) else None
+                for t, words in zip(texts, parts)]
+        alone = {words[0] for words in parts} | {p for cut in cuts if cut for p in cut if p[1:] not in self.known}
+        alone |= {cut[0] for cut in cuts if cut}
+        apart = dict(zip(alone, self._whole(list(alone))))
+        known = self.known.__getitem__
+        return [apart[words[0]] + b"".join(map(known, words[1:])) if cut is None
+                else apart[cut[0]] + b"".join([apart[p] if p in apart else known(p[1:]) for p in cut[1:]])
+                for words, cut in zip(parts, cuts)]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words as one text, and tell their ids apart by the bytes that each id covers."""
+        if not words:
+            return
+        ids = np.frombuffer(self._whole([" " + " ".join(words)])[0], np.uint32)
+        sizes = np.array([len(w.encode()) + 1 for w in words])
+        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(sizes)) + 1
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (ends * 4).tolist()):
+            self.known[word] = data[start:end]
+            start = end
 
 
 def _segments(vocabulary: str, end_id: int, segment_ids: int):
