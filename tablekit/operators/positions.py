@@ -10,6 +10,7 @@ running sums are broadcast back as offsets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -89,9 +90,41 @@ def with_row_index(df: DataFrame, order_by: Sequence[SortKey], name: str = "row_
             .drop(tie, part, local, "__tk_offset"))
 
 
-def ranked_value_counts(df: DataFrame, columns: Sequence[str]):
+def narrowed(value: Column, edges: Sequence[float]) -> Column:
+    """``value`` inside the spans ``edges[0]..edges[1]``, ``edges[2]..edges[3]`` and so on, else next to a span's edge.
+
+    This keeps the order of values, so it changes no ranked value that lies in a
+    span, and leaves few different values to rank.
+    """
+    if not edges:
+        return value
+    out = F.when(value < edges[0], F.lit(math.nextafter(edges[0], -math.inf)))
+    for hi, following in zip(edges[1::2], [*edges[2::2], None]):
+        beyond = F.lit(math.nextafter(hi, math.inf))
+        out = out.when(value <= hi, value)
+        out = out.otherwise(beyond) if following is None else out.when(value < following, beyond)
+    return out
+
+
+def spans_missing_ranks(ranged: DataFrame, n_by_col: dict[str, int], edges: dict[str, Sequence[float]],
+                        probs: Sequence[float]) -> set[str]:
+    """Columns with a quantile outside its span, by the narrowed value counts ``ranged``."""
+    tests = {c: F.lit(True) for c in edges}
+    for c, ends in edges.items():
+        for p, lo, hi in zip(probs, ends[::2], ends[1::2]):
+            place = int(p * (n_by_col[c] - 1))
+            before, up_to = (F.coalesce(F.sum(F.when((F.col("column_name") == c) & cond, F.col("cnt"))), F.lit(0))
+                             for cond in (F.col("v") < lo, F.col("v") <= hi))
+            tests[c] = tests[c] & (before <= place) & (up_to >= min(place + 2, n_by_col[c]))
+    found = ranged.agg(*[t.alias(c) for c, t in tests.items()]).first() if tests else {}
+    return {c for c in edges if not found[c]}
+
+
+def ranked_value_counts(df: DataFrame, columns: Sequence[str], edges: dict[str, Sequence[float]] | None = None):
     """(column_name, v, cnt) of the non-missing values, range-partitioned and checkpointed.
 
+    Values are ``narrowed`` to the spans between a column's ``edges``, if given.
+
     Values are reduced with a map-side combine first, so a value held by a
     third of the rows costs one row. Returns the checkpointed table and, per
     column, the running row count before each partition as
@@ -101,7 +134,7 @@ def ranked_value_counts(df: DataFrame, columns: Sequence[str]):
     ensure_checkpoint_dir(spark)
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
-                 (F.nanvl(q(c).cast("double"), F.lit(None).cast("double"))).alias("v"))
+                 narrowed(F.nanvl(q(c).cast("double"), F.lit(None).cast("double")), (edges or {}).get(c, ())).alias("v"))
         for c in columns])).alias("s")).select("s.column_name", "s.v").where(F.col("v").isNotNull())
     counted = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
     part = "__tk_part"
@@ -162,20 +195,3 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             .agg(F.max("v_lo").alias("v_lo"), F.max("v_hi").alias("v_hi"), F.first("frac").alias("frac"))
             .select("column_name", "p",
                     (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value")))
-
-
-def moments_from_counts(ranged: DataFrame) -> DataFrame:
-    """count, mean, sample std, min and max per column from (column_name, v, cnt).
-
-    Two passes over the reduced table (mean first, then squared deviations
-    from it), which is numerically stable and never rescans the raw rows.
-    """
-    base = ranged.groupBy("column_name").agg(
-        F.sum("cnt").alias("count"), (F.sum(F.col("v") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    dev = ranged.join(F.broadcast(base.select("column_name", "mean")), "column_name").groupBy(
-        "column_name").agg(F.sum(F.col("cnt") * (F.col("v") - F.col("mean")) ** 2).alias("ss"))
-    return base.join(dev, "column_name").select(
-        "column_name", F.col("count").cast("bigint").alias("count"), "mean",
-        F.when(F.col("count") > 1, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("std"),
-        "min", "max")
