@@ -15,16 +15,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.plans import athletes, bookkeeping, ingest, ledger, results
+from tablekit.plans import athletes, bookkeeping, events, ingest, ledger, results
 from tablekit.streaming import jobs as streams
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes (session, data folder) and returns a DataFrame."""
     out = {}
-    for module in (ledger, bookkeeping, athletes, results, ingest, streams):
+    for module in (ledger, bookkeeping, events, athletes, results, ingest, streams):
         for name in dir(module):
-            if name.startswith(("coffee_", "bios_", "results_", "workbook_")):
+            if name.startswith(("coffee_", "bios_", "results_", "workbook_", "events_")):
                 fn = getattr(module, name)
                 if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
                     out[name] = fn
