@@ -134,7 +134,7 @@ def test_catalogue_lists_every_job_and_runs_one(spark, sf0001, capsys, tmp_path)
     from tablekit.jobs import catalogue, main
 
     names = catalogue()
-    assert len(names) == 72 and "coffee_top_revenue" in names and "bios" not in names
+    assert len(names) == 77 and "coffee_top_revenue" in names and "bios" not in names
     assert main(["list"]) == 0
     assert "coffee_top_revenue" in capsys.readouterr().out
     out = str(tmp_path / "top")
