@@ -46,9 +46,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids. Columns that already have these names are replaced.
     """
-    vocabulary = bpe.read_vocabulary()
-    ids = docs.withColumn("token_ids", bpe.encode(F.col("text"), spark, vocabulary))
-    return ids.withColumn("decoded", bpe.decode(F.col("token_ids"), spark, vocabulary))
+    tokens = bpe.encode_and_decode(F.col("text"), spark, bpe.read_vocabulary())
+    return docs.withColumns({"token_ids": tokens["ids"], "decoded": tokens["decoded"]})
 
 
 STAGES = [

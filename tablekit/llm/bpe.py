@@ -163,6 +163,21 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def _encode_batch(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    ids = [encoder.encode(t.as_py() or "") for t in texts]
+    offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))
+
+
+def _decode_batch(batch: pa.Array, strings: pa.Array) -> pa.Array:
+    kept = pc.is_valid(batch)
+    lists = pc.fill_null(batch, pa.scalar([], batch.type))
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+    found = pa.ListArray.from_arrays(offsets, strings.take(pc.list_flatten(lists)))
+    return pc.if_else(kept, pc.binary_join(found, " "), None)
+
+
 def encode(text: Column, spark: SparkSession, vocabulary: str) -> Column:
     """Token ids of every text as an array; a null or empty text gives an empty array.
 
@@ -175,9 +190,7 @@ def encode(text: Column, spark: SparkSession, vocabulary: str) -> Column:
     def encode_batch(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(Encoder(Vocabulary(shared.value)))
-        ids = [made[0].encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))
+        return _encode_batch(texts, made[0])
 
     return encode_batch(text)
 
@@ -191,16 +204,32 @@ def decode(ids: Column, spark: SparkSession, vocabulary: str) -> Column:
     def decode_batch(batch: pa.Array) -> pa.Array:
         if not made:
             made.append(pa.array(Vocabulary(shared.value).strings()))
-        kept = pc.is_valid(batch)
-        lists = pc.fill_null(batch, pa.scalar([], batch.type))
-        sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
-        strings = pa.ListArray.from_arrays(offsets, made[0].take(pc.list_flatten(lists)))
-        return pc.if_else(kept, pc.binary_join(strings, " "), None)
+        return _decode_batch(batch, made[0])
 
     return decode_batch(ids)
 
 
+def encode_and_decode(text: Column, spark: SparkSession, vocabulary: str) -> Column:
+    """A struct of ``ids``, as ``encode`` gives them, and ``decoded``, as ``decode`` reads them back.
+
+    Where both are wanted, ``decode(encode(text))`` beside ``encode(text)`` would encode
+    every text twice: Spark computes the ids anew within the outer function.
+    """
+    shared = spark.sparkContext.broadcast(vocabulary)
+    made: list[tuple[Encoder, pa.Array]] = []
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode_batch(texts: pa.Array) -> pa.Array:
+        if not made:
+            known = Vocabulary(shared.value)
+            made.append((Encoder(known), pa.array(known.strings())))
+        encoder, strings = made[0]
+        ids = _encode_batch(texts, encoder)
+        return pa.StructArray.from_arrays([ids, _decode_batch(ids, strings)], ["ids", "decoded"])
+
+    return encode_and_decode_batch(text)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded text."""
     return token_digests(read_table(spark, data_dir, "documents"), vocabulary_path)
@@ -209,9 +238,8 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | N
 def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every row of ``docs``."""
     spark, vocabulary = docs.sparkSession, read_vocabulary(vocabulary_path)
-    encoded = docs.select("doc_id", encode(F.col("text"), spark, vocabulary).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), spark, vocabulary).alias("decoded"))
-    return decoded.select(
+    tokens = docs.select("doc_id", encode_and_decode(F.col("text"), spark, vocabulary).alias("t"))
+    return tokens.select("doc_id", "t.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))

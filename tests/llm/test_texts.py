@@ -36,6 +36,19 @@ def test_bpe_equals_the_library(spark, odd_docs):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_bpe_encodes_each_text_once(spark, odd_docs, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    encode = bpe.Encoder.encode
+
+    def counted(self, text):
+        seen.add(1)
+        return encode(self, text)
+
+    monkeypatch.setattr(bpe.Encoder, "encode", counted)
+    bpe.token_digests(odd_docs).write.format("noop").mode("overwrite").save()
+    assert seen.value == odd_docs.count()
+
+
 def _shingles(text, size):
     words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
