@@ -31,7 +31,9 @@ def fit_in_task(sample: DataFrame, train: Callable[[pa.Table], tuple]) -> tuple
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if held:
-            model = train(pa.Table.from_batches(held).combine_chunks())
+            rows = pa.Table.from_batches(held).combine_chunks()
+            held.clear()
+            model = train(rows)
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))], pa.binary())], ["model"])
 
     # Sorted, so that a rerun sees the rows in the same order and makes the same model.
@@ -53,6 +55,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - shift, sizes)
 
 
+def joined_bounds(parts: list[np.ndarray]) -> np.ndarray:
+    """The segment bounds of several arrays put end to end."""
+    return np.cumsum(np.concatenate([[0], *map(np.diff, parts)]), dtype=np.int64)
+
+
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values[bounds[i]:bounds[i + 1]]``; 0 for an empty segment."""
     out = np.zeros((len(bounds) - 1, *values.shape[1:]))

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.labelled import (Adagrad, batches_of, fit_in_task, labelled_sample, ranges,
-                                   segment_sums, sigmoid)
+from tablekit.llm.labelled import (Adagrad, batches_of, fit_in_task, joined_bounds, labelled_sample,
+                                   ranges, segment_sums, sigmoid)
 from tablekit.llm.tables import read_table
 from tablekit.llm.words import NON_WORD, ByteHasher, slices
 
@@ -68,6 +68,13 @@ def features(texts: pa.Array, metadata: list[np.ndarray]) -> Features:
     return Features(keys % WORD_FEATURES, value, bounds, np.stack(dense, axis=1))
 
 
+def features_for_training(texts: pa.Array, metadata: list[np.ndarray]) -> Features:
+    """The features of many texts, made a few megabytes of text at a time to keep scratch arrays small."""
+    parts = [features(texts[a:b], [m[a:b] for m in metadata]) for a, b in slices(texts)]
+    return Features(np.concatenate([f.index for f in parts]), np.concatenate([f.value for f in parts]),
+                    joined_bounds([f.bounds for f in parts]), np.concatenate([f.dense for f in parts]))
+
+
 def _byte_sizes(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
@@ -98,8 +105,8 @@ def _machine(weights, bias, index, value, bounds, dense):
 def train(sample: pa.Table, epochs: int = 12, rate: float = 0.1) -> QualityModel:
     """Fit by stochastic gradient steps on the logistic loss."""
     target = sample["target"].to_numpy()
-    f = features(sample["text"].combine_chunks(), _metadata([sample[c] for c in sample.column_names
-                                                             if c not in ("text", "target")]))
+    f = features_for_training(sample["text"].combine_chunks(), _metadata(
+        [sample[c] for c in sample.column_names if c not in ("text", "target")]))
     centre = np.nan_to_num(np.nanmean(np.where(np.isfinite(f.dense), f.dense, np.nan), axis=0))
     spread = np.nan_to_num(np.nanstd(f.dense, axis=0)) + 1e-6
     weights = np.random.default_rng(3).normal(0, 0.02, (WORD_FEATURES + f.dense.shape[1], 1 + FACTORS))

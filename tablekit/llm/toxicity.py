@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.labelled import (Adagrad, batches_of, fit_in_task, labelled_sample, ranges,
-                                   segment_sums, sigmoid)
+from tablekit.llm.labelled import (Adagrad, batches_of, fit_in_task, joined_bounds, labelled_sample,
+                                   ranges, segment_sums, sigmoid)
 from tablekit.llm.tables import read_table
 from tablekit.llm.words import NON_WORD, ByteHasher, slices
 
@@ -41,7 +41,7 @@ class Sentences(NamedTuple):
 
 def split_sentences(texts: pa.Array) -> Sentences:
     words = ByteHasher(NON_WORD).words(texts, PREFIXES)
-    ends = np.zeros(256, np.int64)
+    ends = np.zeros(256, np.uint8)
     ends[list(SENTENCE_ENDS)] = 1
     passed = np.cumsum(ends[words.data], dtype=np.int64)[words.starts] if len(words.starts) else words.starts
     begins = np.ones(len(passed), bool)
@@ -53,6 +53,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(features, np.r_[bounds, len(passed)], documents, words.starts, words.data)
 
 
+def split_for_training(texts: pa.Array) -> Sentences:
+    """The sentences of many texts, without the texts themselves.
+
+    They are split a few megabytes at a time, as the scratch arrays are many times as large as the text.
+    """
+    parts = [split_sentences(texts[a:b])._replace(word_starts=None, data=None) for a, b in slices(texts)]
+    return Sentences(np.concatenate([s.features for s in parts]), joined_bounds([s.bounds for s in parts]),
+                     joined_bounds([s.documents for s in parts]), np.empty(0, np.int64), np.empty(0, np.uint8))
+
+
 class ToxicityModel(NamedTuple):
     features: np.ndarray  # sorted hashes
     weights: np.ndarray  # one per feature, and a last one of 0 for all others
@@ -81,22 +91,27 @@ def telling_features(s: Sentences, target: np.ndarray) -> np.ndarray:
     """
     edges = s.bounds[s.documents]
     own = [np.unique(s.features[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-    known, place, documents = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
-    toxic = np.bincount(place, np.repeat(target, [len(x) for x in own]), len(known))
+    known, documents = np.unique(np.concatenate(own), return_counts=True)
+    known, documents = (x[documents >= LEAST_DOCUMENTS] for x in (known, documents))
+    toxic = np.zeros(len(known))
+    for i in np.flatnonzero(target):
+        toxic[np.isin(known, own[i], assume_unique=True)] += target[i]
     share = np.clip(target.mean(), 0.001, 0.999)
     sigmas = (toxic - documents * share) / np.sqrt(documents * share * (1 - share))
     # The last entry stands for none, so there is always one.
-    return np.r_[known[(documents >= LEAST_DOCUMENTS) & (np.abs(sigmas) >= LEAST_SIGMAS)], np.uint64(2 ** 64 - 1)]
+    return np.r_[known[np.abs(sigmas) >= LEAST_SIGMAS], np.uint64(2 ** 64 - 1)]
 
 
 def train(sample: pa.Table, epochs: int = 12, rate: float = 0.3) -> ToxicityModel:
     """Fit sentence weights to document labels by the likelihood of the noisy-or."""
     target = sample["target"].to_numpy()
-    s = split_sentences(sample["text"].combine_chunks())
+    s = split_for_training(sample["text"].combine_chunks())
     counts = np.diff(s.documents)
     known = telling_features(s, target)
     weights = np.zeros(len(known) + 1)
-    columns = ToxicityModel(known, weights, 0.0).columns(s.features)
+    untrained = ToxicityModel(known, weights, 0.0)
+    columns = np.concatenate([untrained.columns(x).astype(np.int32) for x in np.array_split(s.features, 32)])
+    s = s._replace(features=None)
     # At first all sentences together make a document toxic as often as the labels say.
     share = np.clip(target.mean(), 0.01, 0.5)
     bias = np.array([np.log(share / max(counts.mean(), 1))])

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +98,29 @@ def test_without_labels_documents_are_neither_toxic_nor_poor(spark, labelled):
     rows = few.select(toxicity.score(F.col("text"), spark, harmless)["score"].alias("toxic"),
                       quality.score(F.col("text"), [F.col("n_chars")], spark, unknown).alias("good")).collect()
     assert len(rows) == 12 and all(r.toxic < 1e-12 and r.good == 0.5 for r in rows)
+
+
+@pytest.mark.parametrize("train", [toxicity.train, quality.train])
+def test_training_takes_little_memory_beside_the_texts(train):
+    """Made-up prose of 20 MB; a task that trains shares its machine with others."""
+    random = np.random.default_rng(2)
+    words = np.array([f"word{i}" for i in range(5000)])
+    texts = pa.array([" ".join(random.choice(words, 1000)) + "." for _ in range(2200)])
+    sample = pa.table({"text": texts, "target": pa.array(np.arange(2200) % 2.0)})
+    tracemalloc.start()
+    try:
+        train(sample, epochs=1)
+        assert tracemalloc.get_traced_memory()[1] < 10 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_pieces_of_a_sample_give_the_same_features(monkeypatch):
+    texts = pa.array(["one two. three", None, "", "four! five six. seven", "...", "eight\nnine"] * 3)
+    numbers = [np.arange(18.0)]
+    whole = toxicity.split_sentences(texts), quality.features(texts, numbers)
+    for module in (toxicity, quality):
+        monkeypatch.setattr(module, "slices", lambda x: [(i, min(i + 4, len(x))) for i in range(0, len(x), 4)])
+    pieces = toxicity.split_for_training(texts), quality.features_for_training(texts, numbers)
+    for a, b in zip([*whole[0][:3], *whole[1]], [*pieces[0][:3], *pieces[1]]):
+        np.testing.assert_array_equal(a, b)
