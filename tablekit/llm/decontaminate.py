@@ -176,6 +176,28 @@ def prepare(passages: DataFrame, weights: np.ndarray) -> tuple[pa.Array, Passage
         weights, places[columns], places, weighted)
 
 
+def close_pairs(windows: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row numbers, in order, and the product of all rows whose product is at least ``CANDIDATE_COSINE``.
+
+    A product is at most the product of the lengths. So windows of like length are
+    multiplied together, with those passages only that are long enough for them.
+    """
+    lengths, reach = (np.sqrt((x * x).sum(axis=1)) for x in (windows, passages))
+    longest_first = np.argsort(-reach)
+    passages, reach = passages[longest_first], reach[longest_first]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+    for group in np.array_split(np.argsort(lengths), len(windows) // 250 + 1):
+        # The margin covers rounding.
+        enough = int((reach * lengths[group].max(initial=0) >= 0.999 * CANDIDATE_COSINE).sum())
+        if enough:
+            products = (windows[group] @ passages[:enough].T).reshape(-1)
+            at = np.flatnonzero(products >= CANDIDATE_COSINE)
+            found.append((group[at // enough], longest_first[at % enough], products[at]))
+    i, j, products = map(np.concatenate, zip(*found))
+    order = np.lexsort((j, i))
+    return i[order], j[order], products[order]
+
+
 def search(words: Words, p: Passages) -> list[tuple[int, int, float, float, bool]]:
     """Leaks as text number, passage number, cosine, share of words in order, and whether the answer is there."""
     columns, windows = _columns(words), cut(words.bounds)
@@ -190,34 +212,34 @@ def search(words: Words, p: Passages) -> list[tuple[int, int, float, float, bool
     best: dict[tuple[int, int], tuple[float, float, bool]] = {}
     possible: dict[tuple[int, int], bool] = {}
     current, present = -1, np.zeros(0, bool)
-    for some in np.array_split(likely, len(likely) // 500 + 1):
-        if not len(some):
-            continue
+    for some in np.array_split(likely, len(likely) // 2000 + 1):
         part = Windows(*(x[some] for x in windows))
         norms = np.sqrt(energy[some]).astype(np.float32)
-        cosines = (_project(rows, part, p.weighted) / norms[:, None]) @ p.latent.T
-        for i, j in zip(*np.nonzero(cosines >= CANDIDATE_COSINE)):
-            text, item = int(part.owners[i]), int(own.owners[j])
-            a, b = p.bounds[item], p.bounds[item + 1]
-            if b - a < LEAST_WORDS or best.get((text, item), (0, 0))[1] >= COPIED:
+        at, of, cosines = close_pairs(_project(rows, part, p.weighted) / norms[:, None], p.latent)
+        for i, j, cosine, text, item in zip(at.tolist(), of.tolist(), cosines.tolist(), part.owners[at].tolist(),
+                                            own.owners[of].tolist()):
+            if not possible.get((text, item), True) or best.get((text, item), (0, 0))[1] >= COPIED:
                 continue
+            a, b = p.bounds[item], p.bounds[item + 1]
             # A text that lacks too many of the passage's words can't hold it anywhere.
             if (text, item) not in possible:
                 if text != current:
                     current, present = text, np.zeros(len(p.weighted), bool)
                     present[rows[words.bounds[text]:words.bounds[text + 1]]] = True
-                possible[text, item] = present[p.rows[a:b]].sum() >= REWORDED * (b - a)
+                possible[text, item] = b - a >= LEAST_WORDS and present[p.rows[a:b]].sum() >= REWORDED * (b - a)
             if not possible[text, item]:
                 continue
             # Where the passage would lie if the two windows are the same, with some room.
             start, room = part.starts[i] - (own.starts[j] - a), (b - a) // 4 + STEP // 2
             region = words.hashes[max(start - room, words.bounds[text]):min(start + b - a + room, words.bounds[text + 1])]
             share = common_words(p.hashes[a:b], region) / (b - a)
+            if share < REWORDED:
+                continue
             answer = p.hashes[p.answers[item]:b]
             answered = len(answer) >= LEAST_ANSWER and common_words(answer, region) >= ANSWERED * len(answer)
-            if share >= COPIED or share >= REWORDED and answered:
+            if share >= COPIED or answered:
                 best[text, item] = max(best.get((text, item), (0.0, 0.0, False)),
-                                       (float(cosines[i, j]), share, answered), key=lambda x: x[1])
+                                       (cosine, share, answered), key=lambda x: x[1])
     return [(*key, *value) for key, value in sorted(best.items())]
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.llm import decontaminate
 from tablekit.llm.hard_negatives import hard_negatives
 from tablekit.llm.phrases import collocations
 from tablekit.llm.token_files import TokenCodes, encode_ids, read_segments, token_file_documents, write_token_files
@@ -109,3 +110,16 @@ def test_token_files_hold_every_document_in_order(spark, scratch):
     assert read_segments(spark, f"{scratch}/ids").agg(F.sum("n_ids")).first()[0] == start
     write_token_files(table.limit(0), f"{scratch}/none", vocabulary, end_id=2)
     assert token_file_documents(spark, f"{scratch}/none").count() == 0
+
+
+def test_close_pairs_equal_all_products():
+    random = np.random.default_rng(4)
+    windows, passages = (random.standard_normal((n, 8)) * random.uniform(0.05, 1.2, (n, 1)) / 3 for n in (900, 60))
+    products = windows @ passages.T
+    rows, columns, found = decontaminate.close_pairs(windows, passages)
+    expected = np.nonzero(products >= decontaminate.CANDIDATE_COSINE)
+    assert len(rows) > 100
+    np.testing.assert_array_equal((rows, columns), expected)
+    np.testing.assert_allclose(found, products[expected])
+    assert not len(decontaminate.close_pairs(windows[:0], passages)[0])
+    assert not len(decontaminate.close_pairs(windows, passages[:0])[0])
