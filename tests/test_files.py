@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import math
+import pathlib
 import zipfile
 
 import pyarrow.parquet as pq
@@ -37,6 +38,15 @@ def test_csv_round_trip_keeps_text(spark, scratch):
         assert got["height"] == (None if h is None or math.isnan(h) else h)
 
 
+@pytest.mark.parametrize("parts", [1, 8])
+def test_every_csv_file_has_one_header(spark, scratch, parts):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string").coalesce(parts)
+    write_csv(df, f"{scratch}/out")
+    files = [p.read_text().splitlines() for p in pathlib.Path(scratch, "out").glob("part-*")]
+    assert all(lines[0] == "id,name" for lines in files)
+    assert sorted(line for lines in files for line in lines[1:]) == ["1,a", "2,b"]
+
+
 def test_csv_write_refuses_existing_folder(spark, scratch):
     df = spark.createDataFrame(AWKWARD, AWKWARD_DDL)
     write_csv(df, f"{scratch}/out")
