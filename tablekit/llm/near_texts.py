@@ -2,8 +2,10 @@
 
 Texts are compared as sets of word shingles. The sketch throws a set's shingles
 into bins over several rounds, so that a text of any length fills every bin.
-Texts that agree on all bins of a band are candidates; candidates are linked only
-if their whole sets are similar enough.
+Texts that agree on all bins of a band are candidates. Most of a large group is
+joined by comparing it with one member; the others are compared only if they share
+a shingle that is rare among them. Candidates are linked only if their whole sets
+are similar enough.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.components import connected_components
@@ -23,8 +25,6 @@ from tablekit.operators.sizing import can_broadcast
 # 40 bands of 8 bins: sets of similarity 0.8 miss all bands once in 1,500 times, and sets of 0.4, such
 # as short texts with a common passage, meet in one band once in 40 times.
 BANDS, BAND_BINS = 40, 8
-# Bits kept of every bin to compare two whole sketches.
-MARK_BITS = 4
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -73,29 +73,11 @@ def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return table
 
 
-def bins_agreeing(left: str, right: str) -> Column:
-    """On how many bins two sketches agree, by the bits kept of each."""
-    plane = BANDS * BAND_BINS // 64
-    differ = lambda i: F.col(left)[i].bitwiseXOR(F.col(right)[i])
-    return BANDS * BAND_BINS - reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, (
-        differ(i + bit * plane) for bit in range(MARK_BITS)))) for i in range(plane)))
-
-
-def least_agreeing(percent: int) -> float:
-    """The count of agreeing bins below which sets aren't of similarity ``percent``.
-
-    It lies 4.5 standard deviations below what such sets have on average: 3 in a
-    million fall short.
-    """
-    bins, chance = BANDS * BAND_BINS, (percent + (100 - percent) / 2 ** MARK_BITS) / 100
-    return bins * chance - 4.5 * (bins * chance * (1 - chance)) ** 0.5
-
-
 def describe_sets(text: Column, shingle_words: int) -> Column:
-    """Size, fingerprint, a few bits of each sketch bin, and band keys of every text's shingle set."""
+    """Size, fingerprint and band keys of every text's shingle set."""
     hasher = ByteHasher()
 
-    @F.arrow_udf("size bigint, sum_print bigint, xor_print bigint, marks array<bigint>, bands array<bigint>")
+    @F.arrow_udf("size bigint, sum_print bigint, xor_print bigint, bands array<bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         chunks = [describe_slice(texts[a:b]) for a, b in slices(texts)]
         return pa.concat_arrays(chunks) if chunks else describe_slice(texts)
@@ -103,21 +85,18 @@ def describe_sets(text: Column, shingle_words: int) -> Column:
     def describe_slice(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(hasher.words(texts), shingle_words)
         table = sketches(sets, BANDS * BAND_BINS)
-        planes = np.concatenate([table >> np.uint64(bit) & np.uint64(1) for bit in range(MARK_BITS)], axis=1)
-        marks = np.packbits(planes.astype(np.uint8), axis=1).view(np.uint64)
         table = table.reshape(len(sets), BANDS, BAND_BINS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), table.shape[:2])
         for i in range(BAND_BINS):
             keys = mix(keys ^ table[:, :, i])
         mixed = [mix(s) for s in sets]
         longs = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
-        lists = lambda x: pa.ListArray.from_arrays(
-            (np.arange(len(sets) + 1) * x.shape[1]).astype(np.int32), longs(x.reshape(-1)))
+        bands = pa.ListArray.from_arrays((np.arange(len(sets) + 1) * BANDS).astype(np.int32), longs(keys.reshape(-1)))
         return pa.StructArray.from_arrays(
             [pa.array([len(s) for s in sets], pa.int64()),
              longs([m.sum(dtype=np.uint64) for m in mixed]),
-             longs([np.bitwise_xor.reduce(m) for m in mixed]), lists(marks), lists(keys)],
-            ["size", "sum_print", "xor_print", "marks", "bands"])
+             longs([np.bitwise_xor.reduce(m) for m in mixed]), bands],
+            ["size", "sum_print", "xor_print", "bands"])
 
     return describe(text)
 
@@ -134,6 +113,18 @@ def shingle_bytes(text: Column, shingle_words: int) -> Column:
     return as_bytes(text)
 
 
+def shingle_list(text: Column, shingle_words: int) -> Column:
+    """Every text's shingle set as an array of sorted 64-bit hashes."""
+    hasher = ByteHasher()
+
+    @F.arrow_udf("array<bigint>")
+    def as_list(texts: pa.Array) -> pa.Array:
+        return pa.array([s.view(np.int64) for a, b in slices(texts)
+                         for s in shingle_sets(hasher.words(texts[a:b]), shingle_words)], pa.list_(pa.int64()))
+
+    return as_list(text)
+
+
 def _similar(left: Column, right: Column, percent: int) -> Column:
     @F.arrow_udf("boolean")
     def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -180,18 +171,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal sets become one class first. In each bucket of a band, all members are
     compared with the one of smallest id, which joins most of a large group at the
-    cost of one comparison each. Texts still apart from others in a bucket meet the
-    likeliest text of each other component. What then remains in separate components
-    within a bucket is compared in full, so every candidate pair is either verified
-    or already joined.
+    cost of one comparison each. Texts still apart from others in a bucket are then
+    dealt by their rarest shingles, of which similar texts share one at least. Among
+    those that share one, the most central text meets all others, and what remains in
+    separate components is compared in full. So every candidate pair is verified,
+    already joined, or too different by the places of its shared shingles.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sets = saved(rows.select("id", describe_sets(F.col("text"), shingle_words).alias("s"))
                  .select("id", "s.*"), "sketches")
     prints = ["size", "sum_print", "xor_print"]
     classes = saved(sets.where("size > 0").groupBy(*prints)
-                    .agg(F.min("id").alias("first_id"), F.first("marks").alias("marks"),
-                         F.first("bands").alias("bands")), "classes")
+                    .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "classes")
     members = classes.select(F.col("first_id").alias("id"), "size", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(shared.drop("n"), "bucket"), "buckets")
@@ -201,47 +192,78 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     starred = (members.where("id != hub").join(hub_sizes, "bucket").where(near("size", "hub_size"))
                .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = verifier.links(starred)
-    for only_likeliest in (True, False):
-        pairs = _unjoined_pairs(members, links, classes, near, percent, only_likeliest)
-        links = links.unionByName(verifier.links(pairs))
     joined = connected_components(links)
-    found = (classes.drop("bands", "marks").join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
+    rare = saved(_rare_shingles(rows, _apart(members, joined).select("id").distinct(), shingle_words, percent), "rare")
+    for pairs in (_pairs_with_central, _pairs_apart):
+        links = links.unionByName(verifier.links(pairs(_apart(rare, joined), percent)))
+        joined = connected_components(links)
+    found = (classes.drop("bands").join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select(*prints, F.coalesce("component", "first_id").alias("component")))
     component = F.coalesce("component", "id")
-    return sets.drop("bands", "marks").join(found, prints, "left").select(
+    return sets.drop("bands").join(found, prints, "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
-def _unjoined_pairs(members: DataFrame, links: DataFrame, classes: DataFrame, near, percent: int,
-                    only_likeliest: bool) -> DataFrame:
-    """Pairs in one bucket whose components differ so far.
-
-    In each bucket the members outside its largest component meet all others, so
-    members of the largest component are never paired with each other. Pairs whose
-    sketches differ too much are left out within the join. With ``only_likeliest``
-    a text meets one text of each other component, the one of most similar sketch.
-    """
-    joined = connected_components(links).withColumnRenamed("node", "id")
-    placed = saved(members.join(joined, "id", "left")
-                   .select("bucket", "id", "size", F.coalesce("component", "id").alias("component")), "buckets")
+def _apart(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their own and the bucket's largest one."""
+    placed = saved(members.join(joined.withColumnRenamed("node", "id"), "id", "left")
+                   .withColumn("component", F.coalesce("component", "id")), "buckets")
     counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = (counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"),
                                             F.count("*").alias("parts"))
                .where("parts > 1").select("bucket", F.col("top.component").alias("main")))
-    marks = classes.select(F.col("first_id").alias("id"), "marks")
-    placed = saved(placed.join(largest, "bucket").join(marks, "id"), "buckets")
-    rest = placed.where("component != main").select(
-        "bucket", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"),
-        F.col("marks").alias("marks_a"))
-    agreeing = bins_agreeing("marks", "marks_a")
-    pairs = (rest.join(placed, "bucket")
-             .where((F.col("component") != F.col("component_a")) & near("size", "size_a")
-                    & (agreeing >= least_agreeing(percent))
-                    & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))))
-    if only_likeliest:
-        pairs = pairs.groupBy("a", "component").agg(F.max(F.struct(agreeing.alias("n"), "id")).alias("top")).select("a", "top.id")
-    return pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    return saved(placed.join(largest, "bucket"), "buckets")
+
+
+def _rare_shingles(texts: DataFrame, ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rarest shingles of the texts with these ids, as buckets.
+
+    Shingles are ordered from rare to common among these texts; ``place`` counts those
+    of a text that come before. Where two sets are similar enough, the first shingle
+    they share has at least ``percent`` of either set from its place on, so later
+    shingles are left out, as are those of one text alone.
+    """
+    sets = saved(texts.join(ids, "id", "left_semi").select("id", shingle_list(F.col("text"), shingle_words).alias("set"))
+                 .distinct().select("id", F.xxhash64("set").alias("print"), F.size("set").alias("size"),
+                                    F.explode("set").alias("bucket")), "shingles")
+    shared = saved(sets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shingles")
+    if can_broadcast(shared.count(), shared.schema):
+        shared = F.broadcast(shared)
+    own = Window.partitionBy("id", "print")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "bucket")) - 1
+    return (sets.join(shared, "bucket").select("bucket", "id", "size", place.alias("place"))
+            .where((F.col("size") - F.col("place")) * 100 >= F.col("size") * percent))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether two sets can be similar enough if the shingle they meet at is the first they share."""
+    most_shared = F.least(F.col("size") - F.col("place"), F.col("size_a") - F.col("place_a"))
+    return (F.col("component") != F.col("component_a")) & (
+        most_shared * (100 + percent) >= (F.col("size") + F.col("size_a")) * percent)
+
+
+def _pairs_with_central(members: DataFrame, percent: int) -> DataFrame:
+    """Every member of a bucket with the one that has the fewest rarer shingles, so the fewest of its own."""
+    central = members.groupBy("bucket").agg(F.min(F.struct("place", "id", "size", "component")).alias("c")).select(
+        "bucket", *(F.col(f"c.{name}").alias(f"{name}_a") for name in ("place", "id", "size", "component")))
+    return _pairs(members.join(central, "bucket").where(_may_be_similar(percent)))
+
+
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs in one bucket whose components differ.
+
+    The members outside a bucket's largest component meet all others, so members of
+    the largest component are never paired with each other.
+    """
+    rest = members.where("component != main").select(
+        "bucket", *(F.col(name).alias(f"{name}_a") for name in ("place", "id", "size", "component")))
+    return _pairs(rest.join(members, "bucket").where(
+        _may_be_similar(percent) & ((F.col("component") == F.col("main")) | (F.col("id_a") < F.col("id")))))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
