@@ -78,6 +78,33 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     assert near_texts.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_copies_below_the_threshold_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made-up copies of one text with 1 or 5 of 150 words changed."""
+    random = np.random.default_rng(2)
+    texts = {}
+    for i in range(300):
+        words = [f"w{x}" for x in range(150)]
+        for place in random.choice(150, (5 if i % 2 else 1) if i else 0, replace=False):
+            words[place] = f"new{i}-{place}"
+        texts[i] = " ".join(words)
+    compared, links = [], near_texts._Verifier.links
+
+    def counted(self, pairs):
+        compared.append(pairs.count())
+        return links(self, pairs)
+
+    monkeypatch.setattr(near_texts._Verifier, "links", counted)
+    got = {r.doc_id: r.component_id for r in near_texts.near_duplicates(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), shingle_words=4).collect()}
+    sets = {i: _shingles(t, 4) for i, t in texts.items()}
+    near = {a: [b for b in sets if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])] for a in sets}
+    component, before = {i: i for i in sets}, None
+    while component != before:
+        before, component = component, {a: min(component[b] for b in near[a]) for a in sets}
+    assert got == component
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def test_word_frequencies_and_chances(spark, odd_docs):
     model = lm_scoring.train(odd_docs)
     got = lm_scoring.score_texts(odd_docs, model).collect()
