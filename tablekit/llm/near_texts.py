@@ -140,6 +140,12 @@ def _similar(left: Column, right: Column, percent: int) -> Column:
     return similar(left, right)
 
 
+def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids. Texts are shuffled only if the ids are too many to broadcast."""
+    ids = saved(ids.distinct(), "candidates")
+    return texts.join(F.broadcast(ids) if can_broadcast(ids.count(), ids.schema) else ids, "id", "left_semi")
+
+
 class _Verifier:
     """Checks candidate pairs of ids on the whole shingle sets of their texts."""
 
@@ -149,11 +155,8 @@ class _Verifier:
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` that are similar enough. Only their texts are shuffled."""
         pairs = saved(pairs, "candidates")
-        ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
-        if can_broadcast(ids.count(), ids.schema):
-            ids = F.broadcast(ids)
-        sets = saved(self.texts.join(ids, "id", "left_semi")
-                     .select("id", shingle_bytes(F.col("text"), self.shingle_words).alias("set")), "sets")
+        texts = _with_ids(self.texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        sets = saved(texts.select("id", shingle_bytes(F.col("text"), self.shingle_words).alias("set")), "sets")
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
         return saved(both.where(_similar(F.col("set_a"), F.col("set_b"), self.percent))
@@ -193,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = verifier.links(starred)
     joined = connected_components(links)
-    rare = saved(_rare_shingles(rows, _apart(members, joined).select("id").distinct(), shingle_words, percent), "rare")
+    rare = saved(_rare_shingles(rows, _apart(members, joined).select("id"), shingle_words, percent), "rare")
     for pairs in (_pairs_with_central, _pairs_apart):
         links = links.unionByName(verifier.links(pairs(_apart(rare, joined), percent)))
         joined = connected_components(links)
@@ -224,9 +227,11 @@ def _rare_shingles(texts: DataFrame, ids: DataFrame, shingle_words: int, percent
     they share has at least ``percent`` of either set from its place on, so later
     shingles are left out, as are those of one text alone.
     """
-    sets = saved(texts.join(ids, "id", "left_semi").select("id", shingle_list(F.col("text"), shingle_words).alias("set"))
-                 .distinct().select("id", F.xxhash64("set").alias("print"), F.size("set").alias("size"),
-                                    F.explode("set").alias("bucket")), "shingles")
+    # Saved first: Spark drops empty arrays before an explosion, and would compute the sets of all texts for that.
+    sets = saved(_with_ids(texts, ids).select("id", shingle_list(F.col("text"), shingle_words).alias("set")), "sets")
+    # The hash comes before the explosion too, or it would be taken anew for every shingle.
+    sets = saved(sets.distinct().select("id", "set", F.xxhash64("set").alias("print"), F.size("set").alias("size"))
+                 .select("id", "print", "size", F.explode("set").alias("bucket")), "shingles")
     shared = saved(sets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shingles")
     if can_broadcast(shared.count(), shared.schema):
         shared = F.broadcast(shared)

@@ -105,6 +105,22 @@ def test_copies_below_the_threshold_are_not_compared_with_each_other(spark, monk
     assert sum(compared) < 10 * len(texts), compared
 
 
+def test_shingles_are_computed_once_and_only_for_texts_that_need_them(spark, monkeypatch):
+    """Made-up texts, of which one pair is similar but not enough to link."""
+    texts = [(i, " ".join(f"w{i}-{x}" for x in range(60))) for i in range(20)]
+    texts += [(20, texts[0][1].replace("w0-30 ", "other ").replace("w0-45 ", "other "))]
+    plans, saved = [], near_texts.saved
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(near_texts, "saved", planned)
+    near_texts.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).count()
+    lists = [p for p in plans if "as_list(" in p]
+    assert len(lists) == 1 and lists[0].count("as_list(") == 1, lists
+
+
 def test_word_frequencies_and_chances(spark, odd_docs):
     model = lm_scoring.train(odd_docs)
     got = lm_scoring.score_texts(odd_docs, model).collect()
