@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ LEVEL_BITS = (12, 4, 16)
 _RANK_BITS = 512
 # Where a byte-level vocabulary never joins characters: before a single space between words.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-# Words whose ids a task remembers before it starts afresh.
+# Words whose ids an encoder remembers before those not used for longest make room.
 _REMEMBERED = 400_000
 _HEADER = "<4sIQ"  # mark, number of levels, number of ids
 _LEVEL = "<IQ"  # bits of a chunk, number of chunks
@@ -146,17 +146,22 @@ class _Encoder:
         sizes = {i: len(s) for s, i in spec["model"]["vocab"].items()}
         sizes |= {t["id"]: len(t["content"].encode()) for t in spec["added_tokens"]}
         self.id_bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+        # Ids of words: those used lately, and those used before.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as 32-bit integers."""
         if not self.spaced:
             return self._whole(texts)
         parts = [t.split(" ") for t in texts]
-        new = {p for text in parts for p in text[1:]}
+        needed = {p for text in parts for p in text[1:]}
+        new = needed.difference(self.known)
         if len(self.known) + len(new) > _REMEMBERED:
-            self.known.clear()
-        new.difference_update(self.known)
+            self.known, self.older, new = {}, self.known, needed
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = new.difference(again)
         # White space beside a space belongs to the same token, so no text is cut there.
         unfit = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
         self._learn([p for p in new if p not in unfit])
@@ -186,9 +191,13 @@ class _Encoder:
             start = end
 
 
-def _segments(vocabulary: str, end_id: int, segment_ids: int):
+def _segments(shared: Broadcast[dict], end_id: int, segment_ids: int):
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _Encoder(vocabulary), np.uint32(end_id).tobytes()
+        # A Python worker keeps its copy of a broadcast value, so its next task knows the words of this one.
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = _Encoder(own["vocabulary"])
+        encoder, end = own["encoder"], np.uint32(end_id).tobytes()
         part, segment, start = TaskContext.get().partitionId(), 0, 0
         docs, ids, size = [], [], 0
 
@@ -231,9 +240,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     A segment ends with the document that fills it to ``segment_ids``, so a task
     holds one segment and one text at a time.
     """
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     (range_sorted(rows, ["doc_id"]).select("doc_id", "text")
-     .mapInArrow(_segments(vocabulary, end_id, segment_ids), SEGMENT_SCHEMA)
+     .mapInArrow(_segments(shared, end_id, segment_ids), SEGMENT_SCHEMA)
      .write.option("compression", "none").parquet(path))
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.llm import decontaminate
+from tablekit.llm import decontaminate, token_files
 from tablekit.llm.hard_negatives import hard_negatives
 from tablekit.llm.phrases import collocations
 from tablekit.llm.token_files import TokenCodes, encode_ids, read_segments, token_file_documents, write_token_files
@@ -93,6 +93,19 @@ def test_any_token_is_read_in_place(high):
         codes[3000]
 
 
+def test_words_in_use_are_encoded_once_while_others_make_room(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files._Encoder(file.read())
+    monkeypatch.setattr(token_files, "_REMEMBERED", 100)
+    learnt, learn = Counter(), encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learnt.update(words), learn(words)))
+    for i in range(50):
+        text = "so " + " ".join(f"common{x} rare{i}-{x}" for x in range(20))
+        assert encoder.encode([text]) == encoder._whole([text])
+    assert len(learnt) == 1020 and set(learnt.values()) == {1}
+    assert len(encoder.known) + len(encoder.older) <= 200
+
+
 def test_token_files_hold_every_document_in_order(spark, scratch):
     tokenizers = pytest.importorskip("tokenizers")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
