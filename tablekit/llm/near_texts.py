@@ -233,8 +233,6 @@ def _rare_shingles(texts: DataFrame, ids: DataFrame, shingle_words: int, percent
     sets = saved(sets.distinct().select("id", "set", F.xxhash64("set").alias("print"), F.size("set").alias("size"))
                  .select("id", "print", "size", F.explode("set").alias("bucket")), "shingles")
     shared = saved(sets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shingles")
-    if can_broadcast(shared.count(), shared.schema):
-        shared = F.broadcast(shared)
     own = Window.partitionBy("id", "print")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "bucket")) - 1
     return (sets.join(shared, "bucket").select("bucket", "id", "size", place.alias("place"))

@@ -69,7 +69,7 @@ def features(texts: pa.Array, metadata: list[np.ndarray]) -> Features:
 
 
 def features_for_training(texts: pa.Array, metadata: list[np.ndarray]) -> Features:
-    """The features of many texts, made a few megabytes of text at a time to keep scratch arrays small."""
+    """The features of many texts, made about a megabyte of text at a time to keep scratch arrays small."""
     parts = [features(texts[a:b], [m[a:b] for m in metadata]) for a, b in slices(texts)]
     return Features(np.concatenate([f.index for f in parts]), np.concatenate([f.value for f in parts]),
                     joined_bounds([f.bounds for f in parts]), np.concatenate([f.dense for f in parts]))

@@ -56,7 +56,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
 def split_for_training(texts: pa.Array) -> Sentences:
     """The sentences of many texts, without the texts themselves.
 
-    They are split a few megabytes at a time, as the scratch arrays are many times as large as the text.
+    They are split about a megabyte at a time, as the scratch arrays are many times as large as the text.
     """
     parts = [split_sentences(texts[a:b])._replace(word_starts=None, data=None) for a, b in slices(texts)]
     return Sentences(np.concatenate([s.features for s in parts]), joined_bounds([s.bounds for s in parts]),
@@ -83,6 +83,22 @@ class ToxicityModel(NamedTuple):
         return -np.expm1(segment_sums(np.log1p(-np.minimum(sentences, 1 - 1e-12)), documents))
 
 
+def frequent_features(own: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The features that ``LEAST_DOCUMENTS`` or more documents have, sorted, and how many have each.
+
+    ``own`` holds the sorted features of every document. They are counted one range of
+    hashes after the other, as sorting those of all documents at once takes several copies of them.
+    """
+    lasts = np.arange(1, 17, dtype=np.uint64) * np.uint64(1 << 60) - np.uint64(1)
+    cuts = np.array([np.r_[0, np.searchsorted(features, lasts, "right")] for features in own])
+    found = []
+    for starts, ends in zip(cuts.T[:-1], cuts.T[1:]):
+        known, documents = np.unique(np.concatenate([x[a:b] for x, a, b in zip(own, starts, ends)]), return_counts=True)
+        found.append([x[documents >= LEAST_DOCUMENTS] for x in (known, documents)])
+    known, documents = map(np.concatenate, zip(*found))
+    return known, documents
+
+
 def telling_features(s: Sentences, target: np.ndarray) -> np.ndarray:
     """Sorted hashes of the features that toxic documents have much more, or less, often than others.
 
@@ -91,8 +107,7 @@ def telling_features(s: Sentences, target: np.ndarray) -> np.ndarray:
     """
     edges = s.bounds[s.documents]
     own = [np.unique(s.features[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-    known, documents = np.unique(np.concatenate(own), return_counts=True)
-    known, documents = (x[documents >= LEAST_DOCUMENTS] for x in (known, documents))
+    known, documents = frequent_features(own)
     toxic = np.zeros(len(known))
     for i in np.flatnonzero(target):
         toxic[np.isin(known, own[i], assume_unique=True)] += target[i]

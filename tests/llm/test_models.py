@@ -115,6 +115,21 @@ def test_training_takes_little_memory_beside_the_texts(train):
         tracemalloc.stop()
 
 
+def test_frequent_features_are_counted_without_copies_of_all():
+    random = np.random.default_rng(3)
+    all_features = random.integers(0, 2 ** 64, 200_000, np.uint64)
+    own = [np.unique(random.choice(all_features, 2000)) for _ in range(1000)] + [np.empty(0, np.uint64)]
+    tracemalloc.start()
+    try:
+        known, documents = toxicity.frequent_features(own)
+        assert tracemalloc.get_traced_memory()[1] < sum(x.nbytes for x in own)
+    finally:
+        tracemalloc.stop()
+    values, counts = np.unique(np.concatenate(own), return_counts=True)
+    often = counts >= toxicity.LEAST_DOCUMENTS
+    assert np.array_equal(known, values[often]) and np.array_equal(documents, counts[often])
+
+
 def test_pieces_of_a_sample_give_the_same_features(monkeypatch):
     texts = pa.array(["one two. three", None, "", "four! five six. seven", "...", "eight\nnine"] * 3)
     numbers = [np.arange(18.0)]
