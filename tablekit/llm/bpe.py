@@ -11,6 +11,7 @@ import json
 import os
 import struct
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.tables import read_table
+from tablekit.llm.words import slices
 
 # Characters with the Unicode property White_Space, for use inside a character class.
 _SPACES = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -178,6 +180,18 @@ def _decode_batch(batch: pa.Array, strings: pa.Array) -> pa.Array:
     return pc.if_else(kept, pc.binary_join(found, " "), None)
 
 
+def _encode_and_decode(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """Ids and decoded texts of about a megabyte of text at a time.
+
+    They take several times the text's size, in this process and in the one that receives them.
+    """
+    encoder, strings = Encoder(vocabulary), pa.array(vocabulary.strings())
+    for texts in batches:
+        for a, b in slices(texts):
+            ids = _encode_batch(texts[a:b], encoder)
+            yield pa.StructArray.from_arrays([ids, _decode_batch(ids, strings)], ["ids", "decoded"])
+
+
 def encode(text: Column, spark: SparkSession, vocabulary: str) -> Column:
     """Token ids of every text as an array; a null or empty text gives an empty array.
 
@@ -216,18 +230,12 @@ def encode_and_decode(text: Column, spark: SparkSession, vocabulary: str) -> Col
     every text twice: Spark computes the ids anew within the outer function.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
-    made: list[tuple[Encoder, pa.Array]] = []
 
     @F.arrow_udf("ids array<int>, decoded string")
-    def encode_and_decode_batch(texts: pa.Array) -> pa.Array:
-        if not made:
-            known = Vocabulary(shared.value)
-            made.append((Encoder(known), pa.array(known.strings())))
-        encoder, strings = made[0]
-        ids = _encode_batch(texts, encoder)
-        return pa.StructArray.from_arrays([ids, _decode_batch(ids, strings)], ["ids", "decoded"])
+    def encode_and_decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encode_and_decode(batches, Vocabulary(shared.value))
 
-    return encode_and_decode_batch(text)
+    return encode_and_decode_batches(text)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ are similar enough.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -106,9 +107,10 @@ def shingle_bytes(text: Column, shingle_words: int) -> Column:
     hasher = ByteHasher()
 
     @F.arrow_udf("binary")
-    def as_bytes(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for a, b in slices(texts)
-                         for s in shingle_sets(hasher.words(texts[a:b]), shingle_words)], pa.binary())
+    def as_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for a, b in slices(texts):
+                yield pa.array([s.tobytes() for s in shingle_sets(hasher.words(texts[a:b]), shingle_words)], pa.binary())
 
     return as_bytes(text)
 
@@ -118,9 +120,11 @@ def shingle_list(text: Column, shingle_words: int) -> Column:
     hasher = ByteHasher()
 
     @F.arrow_udf("array<bigint>")
-    def as_list(texts: pa.Array) -> pa.Array:
-        return pa.array([s.view(np.int64) for a, b in slices(texts)
-                         for s in shingle_sets(hasher.words(texts[a:b]), shingle_words)], pa.list_(pa.int64()))
+    def as_list(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for a, b in slices(texts):
+                yield pa.array([s.view(np.int64) for s in shingle_sets(hasher.words(texts[a:b]), shingle_words)],
+                               pa.list_(pa.int64()))
 
     return as_list(text)
 

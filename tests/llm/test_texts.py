@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,15 @@ def test_bpe_equals_the_library(spark, odd_docs):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_bpe_hands_on_many_texts_in_small_pieces():
+    vocabulary = bpe.Vocabulary(bpe.read_vocabulary())
+    texts = pa.array(["some words " * 10_000, None, ""] * 30)
+    pieces = list(bpe._encode_and_decode(iter([texts]), vocabulary))
+    assert sum(map(len, pieces)) == len(texts) and max(map(len, pieces)) <= 30
+    expected = bpe._encode_batch(texts, bpe.Encoder(vocabulary))
+    assert pa.concat_arrays([p.field("ids") for p in pieces]).equals(expected)
+
+
 def test_bpe_encodes_each_text_once(spark, odd_docs, monkeypatch):
     seen = spark.sparkContext.accumulator(0)
     encode = bpe.Encoder.encode
