@@ -49,7 +49,7 @@ class Vocabulary:
                      if p["type"] == "Split")
         self.words = regex.compile(words.replace(r"\s", _SPACES))
         self.chunks = regex.compile(f"[^{_SPACES}]+")
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.byte_ids = [self.ids[s] for s in symbols]
         self.last_byte_ids = [self.ids[s + self.word_end] for s in symbols]
 
@@ -59,7 +59,7 @@ class Vocabulary:
         return [table.get(i, "") for i in range(max(table) + 1)]
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The visible character that stands for each byte in byte-level vocabularies.
 
     Printable Latin-1 characters stand for themselves; the other bytes take the

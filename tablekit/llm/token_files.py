@@ -26,6 +26,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.llm.bpe import byte_symbols
 from tablekit.llm.tables import read_table
 from tablekit.llm.words import slices
 from tablekit.operators.positions import range_sorted
@@ -37,6 +38,13 @@ LEVEL_BITS = (12, 4, 16)
 _RANK_BITS = 512
 # Where a byte-level vocabulary never joins characters: before a single space between words.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+# Words of ASCII and accented Latin letters, whose classes are the same in every version of Unicode, and
+# the parts into which byte-level vocabularies split them.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_PLAIN = re.compile(f"[\n!-~{_LATIN}]+")
+_PARTS = re.compile(rf"'(?:[sdmt]|ll|ve|re)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
+# Byte-level vocabularies spell each byte as one character. A zero byte, which plain words don't have, separates parts.
+_SPELLING = dict(enumerate(byte_symbols())) | {0: " "}
 # Words whose ids an encoder remembers before those not used for longest make room.
 _REMEMBERED = 400_000
 _HEADER = "<4sIQ"  # mark, number of levels, number of ids
@@ -55,7 +63,8 @@ def encode_ids(ids: np.ndarray, level_bits: tuple[int, ...] = LEVEL_BITS) -> byt
     for bits in level_bits:
         more = rest >> np.uint64(bits) > 0
         counts = np.add.reduceat(more, np.arange(0, len(more), _RANK_BITS), dtype=np.int64) if len(more) else []
-        chunks = (rest[:, None] >> np.arange(bits, dtype=np.uint64) & np.uint64(1)).astype(np.uint8)
+        chunks = np.unpackbits(rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)], axis=1,
+                               count=bits, bitorder="little")
         levels.append(b"".join([struct.pack(_LEVEL, bits, len(rest)),
                                 np.cumsum([0, *counts]).astype("<u8").tobytes(),
                                 np.packbits(more, bitorder="little").tobytes(),
@@ -102,7 +111,9 @@ class TokenCodes:
         """Ids of a range from ``level`` up; those that continue are a range of the next level too."""
         bits, _, more, chunks = self.levels[level]
         digits = _bits(chunks, start * bits, stop * bits).reshape(-1, bits)
-        ids = digits @ (np.uint64(1) << np.arange(bits, dtype=np.uint64))
+        ids = np.zeros((len(digits), 8), np.uint8)
+        ids[:, :-(-bits // 8)] = np.packbits(digits, axis=1, bitorder="little")
+        ids = ids.view("<u8")[:, 0]
         continues = _bits(more, start, stop).astype(bool)
         if continues.any():
             first = self._rank(level, start)
@@ -133,6 +144,7 @@ class _Encoder:
         # Spark's tasks are the parallel units; the library's own threads would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.library = Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
@@ -149,6 +161,11 @@ class _Encoder:
         # Ids of words: those used lately, and those used before.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        # Parts of words recur in new words. The library's model gets them ready split, which spares most of its work.
+        self.parts: dict[str, bytes] = {}
+        self.added = [t["content"] for t in spec["added_tokens"]]
+        self.model = Tokenizer(self.library.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as 32-bit integers."""
@@ -159,7 +176,7 @@ class _Encoder:
         new = needed.difference(self.known)
         if len(self.known) + len(new) > _REMEMBERED:
             self.known, self.older, new = {}, self.known, needed
-        again = new.intersection(self.older)
+        again = new & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new = new.difference(again)
         # White space beside a space belongs to the same token, so no text is cut there.
@@ -179,16 +196,33 @@ class _Encoder:
         return [array("I", x.ids).tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode many words as one text, and tell their ids apart by the bytes that each id covers."""
-        if not words:
-            return
-        ids = np.frombuffer(self._whole([" " + " ".join(words)])[0], np.uint32)
-        sizes = np.array([len(w.encode()) + 1 for w in words])
-        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(sizes)) + 1
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, (ends * 4).tolist()):
-            self.known[word] = data[start:end]
-            start = end
+        """Add the ids of many words, each after a space, to those known."""
+        plain = [w for w in words if _PLAIN.fullmatch(w)]
+        text = " ".join(plain)
+        for token in self.added:
+            if token in text:
+                plain = [w for w in plain if token not in w]
+        if plain:
+            parts = _PARTS.findall(" " + " ".join(plain))
+            if len(self.parts) > _REMEMBERED:
+                self.parts = {}
+            new = list(set(parts).difference(self.parts))
+            if new:
+                spelt = "\0".join(new).encode().decode("latin-1").translate(_SPELLING)
+                ids = self.model.encode_batch_fast([spelt], add_special_tokens=False)[0].ids
+                self.parts.update(self._apart(new, [len(p) for p in spelt.split(" ")], np.array(ids, np.uint32)))
+            ids = np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), np.uint32)
+            self.known.update(self._apart(plain, [len(w.encode()) + 1 for w in plain], ids))
+        if len(plain) < len(words):
+            rest = list(set(words).difference(plain))
+            ids = np.frombuffer(self._whole([" " + " ".join(rest)])[0], np.uint32)
+            self.known.update(self._apart(rest, [len(w.encode()) + 1 for w in rest], ids))
+
+    def _apart(self, texts: list[str], sizes: list[int], ids: np.ndarray) -> Iterator[tuple[str, bytes]]:
+        """Each text with its own ids, told apart by the bytes that each id covers."""
+        ends = (np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(sizes)) * 4 + 4).tolist()
+        data = ids.tobytes()
+        return zip(texts, [data[a:b] for a, b in zip([0, *ends], ends)])
 
 
 def _segments(shared: Broadcast[dict], end_id: int, segment_ids: int):
@@ -261,10 +295,10 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, docs, sizes, data in zip(*(batch[c] for c in ("start", "doc_ids", "doc_sizes", "codes"))):
-            codes = TokenCodes(data.as_py())
+            codes = TokenCodes(data.as_py())[:].astype("<u4", copy=False)
             ends = np.cumsum(sizes.values.to_numpy())
             begins = ends - sizes.values.to_numpy()
-            sums = [zlib.crc32(codes[a:b].astype("<u4").tobytes()) for a, b in zip(begins, ends)]
+            sums = [zlib.crc32(codes[a:b]) for a, b in zip(begins, ends)]
             yield pa.RecordBatch.from_arrays(
                 [docs.values, pa.array(begins + start.as_py()), sizes.values, pa.array(sums, pa.int64())],
                 ["doc_id", "start", "n_tokens", "ids_crc32"])

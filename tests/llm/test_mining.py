@@ -106,6 +106,25 @@ def test_words_in_use_are_encoded_once_while_others_make_room(monkeypatch):
     assert len(encoder.known) + len(encoder.older) <= 200
 
 
+def test_parts_of_words_are_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files._Encoder(file.read())
+    # Made-up words that try all ways in which a word can be split.
+    tricky = "so don't 'S 's we'll'd it\n\nis a\n\n\n!b x1y22,z .\nÉté été× ÷ǆɏɐ漢 a_b \x00 \x7f <|endoftext|>. endoftext ''re a\tb ¼½ \n c"
+    assert encoder.encode([tricky]) == encoder._whole([tricky])
+    asked = Counter()
+
+    class Model:
+        def encode_batch_fast(self, texts, model=encoder.model, **options):
+            asked.update(texts[0].split(" "))
+            return model.encode_batch_fast(texts, **options)
+
+    encoder.model = Model()
+    for text in ("so unheard, unseen.\nUnsaid", "so unseen, unheard.", "so unheard.\nUnsaid unseen!"):
+        assert encoder.encode([text]) == encoder._whole([text])
+    assert asked["Ġunheard"] == asked["Ġunseen"] == asked["Unsaid"] == 1 and set(asked.values()) == {1}
+
+
 def test_token_files_hold_every_document_in_order(spark, scratch):
     tokenizers = pytest.importorskip("tokenizers")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
