@@ -19,6 +19,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,8 @@ _PARTS = re.compile(rf"'(?:[sdmt]|ll|ve|re)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LA
 _SPELLING = dict(enumerate(byte_symbols())) | {0: " "}
 # Words whose ids an encoder remembers before those not used for longest make room.
 _REMEMBERED = 400_000
+# Parts of words that it remembers before it starts afresh. They are shorter, and most new words consist of them.
+_REMEMBERED_PARTS = 1_000_000
 _HEADER = "<4sIQ"  # mark, number of levels, number of ids
 _LEVEL = "<IQ"  # bits of a chunk, number of chunks
 _MARK = b"DAC1"
@@ -172,10 +175,11 @@ class _Encoder:
         if not self.spaced:
             return self._whole(texts)
         parts = [t.split(" ") for t in texts]
-        needed = {p for text in parts for p in text[1:]}
-        new = needed.difference(self.known)
+        words = chain.from_iterable(text[1:] for text in parts)
+        new = set(filterfalse(self.known.__contains__, words))
         if len(self.known) + len(new) > _REMEMBERED:
-            self.known, self.older, new = {}, self.known, needed
+            self.known, self.older = {}, self.known
+            new = set(chain.from_iterable(text[1:] for text in parts))
         again = new & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new = new.difference(again)
@@ -204,7 +208,7 @@ class _Encoder:
                 plain = [w for w in plain if token not in w]
         if plain:
             parts = _PARTS.findall(" " + " ".join(plain))
-            if len(self.parts) > _REMEMBERED:
+            if len(self.parts) > _REMEMBERED_PARTS:
                 self.parts = {}
             new = list(set(parts).difference(self.parts))
             if new:
